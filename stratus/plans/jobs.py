@@ -11,9 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus import store
-from stratus.contract import FACT_COLUMNS
+from stratus.contract import STAGED_COLUMNS
+from stratus.operators import incremental as inc
+from stratus.operators import monitor as mon
+from stratus.operators import profile as prof
 from stratus.operators.merge import align_to_table as align_columns
 from stratus.plans import audit
+from stratus.sources import payloads as pl
 from stratus.plans import models as m
 from stratus.plans.build import CONDITIONS_AS_OF, ForecastModels, warehouse_root
 from stratus.session import prepare, read_table
@@ -165,3 +169,184 @@ def wind_speed_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declared check with its failure count, severity and status."""
     return audit.suite(ForecastModels(spark, data_dir, materialize=True).by_name())
+
+
+# ---- runs, freshness and profiles -------------------------------------------
+
+FRESHNESS_AS_OF = dt.datetime(2026, 12, 2, 6, 0, 0)
+
+
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(prepare(spark), data_dir, "forecast_raw")
+
+
+def _current_run(raw: DataFrame, current_run_id: str | None) -> str:
+    if current_run_id is not None:
+        return current_run_id
+    return mon.newest_run(raw) or ""
+
+
+def run_volumes(spark: SparkSession, data_dir: str, current_run_id: str | None = None) -> DataFrame:
+    """Row count and first ingest time per load run, flagging the current run."""
+    raw = _raw(spark, data_dir)
+    return mon.run_volumes(raw, _current_run(raw, current_run_id))
+
+
+def recent_runs(spark: SparkSession, data_dir: str, current_run_id: str | None = None) -> DataFrame:
+    """The seven latest runs other than the current one."""
+    raw = _raw(spark, data_dir)
+    return mon.recent_runs(raw, _current_run(raw, current_run_id))
+
+
+def volume_anomaly(spark: SparkSession, data_dir: str, current_run_id: str | None = None) -> DataFrame:
+    """Whether the current run loaded anomalously few rows."""
+    raw = _raw(spark, data_dir)
+    return mon.volume_anomaly(raw, _current_run(raw, current_run_id))
+
+
+def volume_anomaly_all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run scored against the runs just before it."""
+    return mon.volume_anomaly_all_runs(_raw(spark, data_dir))
+
+
+def source_freshness(spark: SparkSession, data_dir: str,
+                     as_of: dt.datetime = FRESHNESS_AS_OF) -> DataFrame:
+    """Age of the newest raw row against the warn and error thresholds."""
+    return mon.source_freshness(_raw(spark, data_dir), as_of)
+
+
+def stale_data(spark: SparkSession, data_dir: str, as_of: dt.datetime = FRESHNESS_AS_OF) -> DataFrame:
+    """The stale-data alert condition as one row."""
+    return mon.stale_data(_raw(spark, data_dir), as_of)
+
+
+def overlap_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much raw re-forecasts: rows, files, slots, re-forecasts, identical."""
+    return prof.overlap_profile(_raw(spark, data_dir))
+
+
+def approx_overlap_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overlap profile from distinct-count sketches."""
+    return prof.approx_overlap_profile(_raw(spark, data_dir))
+
+
+def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every revision of every slot, numbered in ingest order."""
+    return prof.revision_history(_raw(spark, data_dir))
+
+
+def revision_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city and lead day, the spread of revisions around the kept value."""
+    return prof.revision_spread(_raw(spark, data_dir))
+
+
+# ---- history -----------------------------------------------------------------
+
+def default_snapshot_at(raw: DataFrame, history: DataFrame) -> dt.datetime:
+    """The newest raw ingest time, or just after the newest version start if
+    that is later, so the snapshot is later than every valid_from."""
+    newest = raw.agg(F.max("ingested_at")).first()[0]
+    last_start = history.agg(F.max("valid_from")).first()[0]
+    candidates = [t for t in (newest, last_start and last_start + dt.timedelta(seconds=1)) if t]
+    return max(candidates) if candidates else dt.datetime(1970, 1, 1)
+
+
+def city_history_snapshot(spark: SparkSession, data_dir: str,
+                          snapshot_at: dt.datetime | None = None) -> DataFrame:
+    """Today's city attributes applied to the type 2 history, published as a
+    new version of the history table."""
+    models = ForecastModels(spark, data_dir)
+    history = models.table("city_history")
+    at = snapshot_at or default_snapshot_at(models.raw, history)
+    result = m.city_history_snapshot(history, models.staged, at)
+    return _publish(spark, data_dir, "city_history", result)
+
+
+def city_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full history rebuilt by one snapshot per ingest day from empty."""
+    return m.city_history_replay(_raw(spark, data_dir))
+
+
+# ---- incremental staging -----------------------------------------------------
+
+def default_cutoff(raw: DataFrame) -> dt.datetime:
+    """A week before the newest ingest: the last week arrives as new rows."""
+    newest = raw.agg(F.max("ingested_at")).first()[0]
+    return (newest or dt.datetime(1970, 1, 8)) - dt.timedelta(days=7)
+
+
+def stage_incremental(spark: SparkSession, data_dir: str, cutoff: dt.datetime | None = None,
+                      batches: int = 1) -> DataFrame:
+    """Staged winners kept incrementally: the state is built from raw rows up
+    to ``cutoff`` and the newer rows are folded in ``batches`` applications,
+    each reading only raw rows newer than what the state holds."""
+    raw = _raw(spark, data_dir)
+    cut = cutoff or default_cutoff(raw)
+    cut_lit = F.lit(cut).cast("timestamp_ntz")
+    path = f"{warehouse_root(spark, data_dir)}/staged_state/{store.new_version('', '').rsplit('/', 1)[-1]}"
+    inc.write_state(inc.initial_state(raw.filter(F.col("ingested_at").isNull() | (F.col("ingested_at") <= cut_lit))),
+                    path)
+    newer = raw.filter(F.col("ingested_at") > cut_lit)
+    if batches <= 1:
+        inc.apply_new_rows(path, newer)
+    else:
+        bucket = F.pmod(F.xxhash64("source_file_name", "ingested_at"), F.lit(batches))
+        for b in range(batches):
+            inc.apply_new_rows(path, newer.filter(bucket == b))
+    return spark.read.parquet(path).select(*STAGED_COLUMNS, "source_file_name")
+
+
+# ---- provider documents --------------------------------------------------------
+
+def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(prepare(spark), data_dir, "forecast_payloads")
+
+
+def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document valid, or the first reason it is rejected."""
+    return pl.validate_payloads(_payloads(spark, data_dir))
+
+
+def transform_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid documents flattened to the contract; rejects go to quarantine."""
+    payloads = _payloads(spark, data_dir)
+    root = warehouse_root(spark, data_dir)
+    store.write_parquet(pl.rejected_documents(payloads), f"{root}/quarantine/payloads")
+    return pl.transform_payloads(payloads)
+
+
+def bad_timestamp_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slots dropped per valid document for a missing or bad slot time."""
+    return pl.bad_timestamp_rows(_payloads(spark, data_dir))
+
+
+def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unexpected and missing flattened fields per load date."""
+    return pl.schema_drift(_payloads(spark, data_dir))
+
+
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected documents per load date and reason."""
+    return pl.quarantine_report(_payloads(spark, data_dir))
+
+
+def read_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per JSON object of the landed documents; rejected texts are
+    counted per source file."""
+    payloads = _payloads(spark, data_dir)
+    for r in pl.rejected_texts_per_file(payloads).collect():
+        log.warning("%s: %d texts hold no JSON object", r["source_file"], r["rejected"])
+    return pl.read_raw_json(payloads)
+
+
+def land_raw_json(spark: SparkSession, data_dir: str, load_date: dt.date | None = None) -> DataFrame:
+    """Documents stored unchanged under load-date partitions of the raw zone
+    and read back; landing the same rows again replaces them."""
+    payloads = _payloads(spark, data_dir)
+    rows = pl.landing_rows(payloads, F.lit(load_date) if load_date else None)
+    zone = f"{warehouse_root(spark, data_dir)}/landing/raw"
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load_date").json(zone))
+    back = spark.read.schema("payload_id bigint, city_id bigint, run_ts timestamp_ntz, payload string, "
+                             "load_date date").json(zone)
+    return back.select("payload_id", "load_date", "city_id", "run_ts", "payload")
