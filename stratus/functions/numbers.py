@@ -50,9 +50,10 @@ def strict_fits(text: Column, type_name: str) -> Column:
 
 
 def strict_cast(text: Column, type_name: str) -> Column:
-    """Cast text already known to fit ``type_name``."""
+    """Cast text already known to fit ``type_name``; whole numbers written
+    with a fraction (``10000.0``) round half to even."""
     if type_name == "bigint":
-        return F.trim(text).try_cast("long")
+        return pin_long(text)
     if type_name == "double":
         return F.trim(text).try_cast("double")
     if type_name == "timestamp_ntz":

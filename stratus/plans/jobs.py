@@ -17,6 +17,9 @@ from stratus.operators import monitor as mon
 from stratus.operators import profile as prof
 from stratus.operators.merge import align_to_table as align_columns
 from stratus.plans import audit
+from stratus.functions import files as fn
+from stratus.sources import flatfiles as ff
+from stratus.sources import ledger as led
 from stratus.sources import payloads as pl
 from stratus.plans import models as m
 from stratus.plans.build import CONDITIONS_AS_OF, ForecastModels, warehouse_root
@@ -350,3 +353,95 @@ def land_raw_json(spark: SparkSession, data_dir: str, load_date: dt.date | None
     back = spark.read.schema("payload_id bigint, city_id bigint, run_ts timestamp_ntz, payload string, "
                              "load_date date").json(zone)
     return back.select("payload_id", "load_date", "city_id", "run_ts", "payload")
+
+
+# ---- landed files and the ledger ---------------------------------------------
+
+def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(prepare(spark), data_dir, "landed_files")
+
+
+def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(prepare(spark), data_dir, "load_history")
+
+
+def latest_load_date(landed: DataFrame) -> str:
+    """The newest partition date of the landed files, as ISO text."""
+    d = landed.agg(F.max("load_date")).first()[0]
+    return d.isoformat() if d else "1970-01-01"
+
+
+def parse_file_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time in every landed file name, or ok false when the name does not
+    follow the output pattern."""
+    ts = fn.file_timestamp(F.col("file_name"))
+    return _landed(spark, data_dir).select("file_id", "file_name", ts.isNotNull().alias("ok"),
+                                           ts.alias("file_ts"))
+
+
+def partition_files(spark: SparkSession, data_dir: str, zone: str = "flat",
+                    load_date: str | None = None) -> DataFrame:
+    """Current files of one landing zone and date partition."""
+    landed = _landed(spark, data_dir)
+    prefix = fn.partition_prefix(zone, load_date or latest_load_date(landed))
+    if zone == "flat":
+        return (ff.current_files(landed).filter(F.startswith("path", F.lit(prefix)))
+                .select("path", "file_name", "etag", "modified_at", "size_bytes"))
+    docs = _payloads(spark, data_dir).filter(F.startswith("source_file", F.lit(prefix)))
+    newest = (docs.groupBy("source_file").agg(F.max(F.struct("loaded_at", "payload_id")).alias("w"))
+              .select(F.col("source_file").alias("path"), F.col("w.loaded_at").alias("loaded_at")))
+    return newest.select("path", fn.base_name(F.col("path")).alias("file_name"),
+                         F.lit(None).cast("string").alias("etag"),
+                         F.col("loaded_at").cast("timestamp").alias("modified_at"),
+                         F.lit(None).cast("long").alias("size_bytes"))
+
+
+def unloaded_files(spark: SparkSession, data_dir: str, identity: str = "full") -> DataFrame:
+    """Current files the ledger has not loaded, by name or by full identity."""
+    current = ff.current_files(_landed(spark, data_dir))
+    return led.unloaded(current, _ledger(spark, data_dir), identity).select(
+        "path", "file_name", "load_date", "etag")
+
+
+def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file, header columns the raw table lacks and the reverse."""
+    return ff.header_drift(_landed(spark, data_dir))
+
+
+def _report_rejected(rejected: DataFrame) -> None:
+    for r in rejected.collect():
+        log.warning("rejected %s: %s (line %s, column %s)", r["path"], r["first_error"],
+                    r["first_error_line"], r["first_error_column_name"])
+
+
+def read_csv_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current landed files read into the raw schema by header name."""
+    rows, rejected = ff.read_by_name(_landed(spark, data_dir))
+    _report_rejected(rejected)
+    return rows
+
+
+def read_csv_positional(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current landed files read by position, rejecting wrong field counts."""
+    rows, rejected = ff.read_positional(_landed(spark, data_dir))
+    _report_rejected(rejected)
+    return rows
+
+
+def validate_files(spark: SparkSession, data_dir: str, load_date: str | None = None) -> DataFrame:
+    """Dry run of a partition load: every value that would fail."""
+    landed = _landed(spark, data_dir)
+    day = fn.parse_iso_date(load_date or latest_load_date(landed))
+    files = ff.current_files(landed).filter(F.col("load_date") == F.lit(day))
+    return ff.validation_problems(ff.parse_strict(files))
+
+
+def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger summarised per load date."""
+    return led.load_summary(_ledger(spark, data_dir))
+
+
+def reconcile_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files, ledger entries and raw rows reconciled per file name."""
+    return led.reconcile(ff.current_files(_landed(spark, data_dir)), _ledger(spark, data_dir),
+                         _raw(spark, data_dir))
