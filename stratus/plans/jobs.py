@@ -17,13 +17,14 @@ from stratus.operators import monitor as mon
 from stratus.operators import profile as prof
 from stratus.operators.merge import align_to_table as align_columns
 from stratus.plans import audit
+from stratus.plans import ingest as ing
 from stratus.functions import files as fn
 from stratus.sources import flatfiles as ff
 from stratus.sources import ledger as led
 from stratus.sources import payloads as pl
 from stratus.plans import models as m
 from stratus.plans.build import CONDITIONS_AS_OF, ForecastModels, warehouse_root
-from stratus.session import prepare, read_table
+from stratus.session import new_work_dir, prepare, read_table
 
 log = logging.getLogger(__name__)
 
@@ -445,3 +446,65 @@ def reconcile_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files, ledger entries and raw rows reconciled per file name."""
     return led.reconcile(ff.current_files(_landed(spark, data_dir)), _ledger(spark, data_dir),
                          _raw(spark, data_dir))
+
+
+# ---- loading -----------------------------------------------------------------
+
+RUN_TS = dt.datetime(2026, 12, 2, 6, 0, 0)
+RUN_ID = "scheduled__2026-12-02T06:00:00+00:00"
+
+
+def _fresh_store(spark: SparkSession, data_dir: str, job: str, with_base: bool = True) -> ing.RawStore:
+    """A raw table and ledger for one run, starting from the given tables."""
+    base_raw = _raw(spark, data_dir) if with_base else None
+    base_ledger = _ledger(spark, data_dir) if with_base else None
+    return ing.RawStore(spark, new_work_dir(spark, job), base_raw, base_ledger)
+
+
+def load_partition(spark: SparkSession, data_dir: str, load_date: str | None = None) -> DataFrame:
+    """Append one date partition's unloaded files to raw, all or nothing."""
+    landed = _landed(spark, data_dir)
+    rs = _fresh_store(spark, data_dir, "load_partition")
+    return ing.load_partition(rs, landed, load_date or latest_load_date(landed), RUN_TS)
+
+
+def backfill_load(spark: SparkSession, data_dir: str, first_date: str | None = None,
+                  last_date: str | None = None) -> DataFrame:
+    """Load a range of date partitions in order, each all or nothing."""
+    landed = _landed(spark, data_dir)
+    span = landed.agg(F.min("load_date"), F.max("load_date")).first()
+    first = first_date or (span[0].isoformat() if span[0] else "1970-01-01")
+    last = last_date or (span[1].isoformat() if span[1] else first)
+    return ing.backfill(_fresh_store(spark, data_dir, "backfill_load"), landed, first, last, RUN_TS)
+
+
+def force_reload(spark: SparkSession, data_dir: str, load_dates: list[str] | None = None) -> DataFrame:
+    """Reload every current file of the dates, ledger ignored."""
+    landed = _landed(spark, data_dir)
+    dates = load_dates or [latest_load_date(landed)]
+    return ing.force_reload(_fresh_store(spark, data_dir, "force_reload"), landed, dates, RUN_TS)
+
+
+def load_directory(spark: SparkSession, data_dir: str, load_ts: dt.datetime = RUN_TS,
+                   dag_run_id: str | None = RUN_ID) -> DataFrame:
+    """Leniently load every unloaded output file, restamping lineage."""
+    rs = _fresh_store(spark, data_dir, "load_directory")
+    return ing.load_directory(rs, _landed(spark, data_dir), load_ts, dag_run_id)
+
+
+def write_flat_csv(spark: SparkSession, data_dir: str, run_id: str | None = None,
+                   load_date: dt.date | None = None) -> DataFrame:
+    """One run's raw rows written as a committed CSV and read back as text."""
+    raw = _raw(spark, data_dir)
+    run = _current_run(raw, run_id)
+    rows = raw.filter(F.col("dag_run_id") == F.lit(run))
+    day = load_date or (rows.agg(F.min("ingested_at")).first()[0] or RUN_TS).date()
+    path = ing.write_flat_csv(rows, new_work_dir(spark, "write_flat_csv"), day)
+    return ing.read_flat_csv_text(spark, path)
+
+
+def ingest_payloads(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS,
+                    dag_run_id: str | None = RUN_ID, load_date: dt.date | None = None) -> DataFrame:
+    """One run's ingest of provider documents into the raw table."""
+    rs = _fresh_store(spark, data_dir, "ingest_payloads", with_base=False)
+    return ing.ingest_payloads(rs, _payloads(spark, data_dir), rs.root, run_ts, dag_run_id, load_date)

@@ -141,7 +141,7 @@ def read_positional(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def rejected_files(parsed: DataFrame) -> DataFrame:
-    first = F.col("problems")[0]
+    first = F.get(F.col("problems"), 0)
     return parsed.filter(~F.col("ok")).select(
         "file_id", "path", "file_name",
         F.size("problems").cast("long").alias("errors_seen"),
