@@ -18,10 +18,12 @@ from stratus.operators import profile as prof
 from stratus.operators.merge import align_to_table as align_columns
 from stratus.plans import audit
 from stratus.plans import ingest as ing
+from stratus.plans import pipeline as pipe
 from stratus.functions import files as fn
 from stratus.sources import flatfiles as ff
 from stratus.sources import ledger as led
 from stratus.sources import payloads as pl
+from stratus.streaming import jobs as streams
 from stratus.plans import models as m
 from stratus.plans.build import CONDITIONS_AS_OF, ForecastModels, warehouse_root
 from stratus.session import new_work_dir, prepare, read_table
@@ -508,3 +510,101 @@ def ingest_payloads(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RU
     """One run's ingest of provider documents into the raw table."""
     rs = _fresh_store(spark, data_dir, "ingest_payloads", with_base=False)
     return ing.ingest_payloads(rs, _payloads(spark, data_dir), rs.root, run_ts, dag_run_id, load_date)
+
+
+# ---- the scheduled run -------------------------------------------------------
+
+def run_gates(spark: SparkSession, data_dir: str, current_run_id: str | None = None,
+              load_date: str | None = None, as_of: dt.datetime = FRESHNESS_AS_OF) -> DataFrame:
+    """Rows-loaded, volume and freshness gates after a run's load."""
+    raw = _raw(spark, data_dir)
+    landed = _landed(spark, data_dir)
+    status = load_partition(spark, data_dir, load_date or latest_load_date(landed))
+    loaded = status.filter(F.col("status") == "LOADED").agg(F.sum("rows_loaded")).first()[0] or 0
+    volume, fresh = pipe.volume_and_freshness(raw, _current_run(raw, current_run_id), as_of)
+    return pipe.gates(int(loaded), volume, fresh)
+
+
+def gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model built, audited and published layer by layer."""
+    models = ForecastModels(spark, data_dir, materialize=True)
+    history = models.table("city_history")
+    at = default_snapshot_at(models.raw, history)
+    return pipe.gated_build(spark, models, f"{warehouse_root(spark, data_dir)}/published", history, at)
+
+
+def fetch_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One document per configured location from the provider, landed.
+
+    The locations are the cities the documents name; the provider here is
+    the document table itself, answering each request with the newest
+    document for that city."""
+    prepare(spark)
+    landed = pl.landing_rows(_payloads(spark, data_dir))
+    requests = landed.filter(F.col("city_id").isNotNull()).select("city_id").distinct()
+    newest = (landed.filter(F.col("city_id").isNotNull()).groupBy("city_id")
+              .agg(F.max_by(F.struct("payload_id", "run_ts", "payload"), F.struct("run_ts", "payload_id")).alias("d"))
+              .select("city_id", "d.payload_id", "d.run_ts", "d.payload"))
+    responses = requests.join(newest, "city_id", "left")
+    zone = new_work_dir(spark, "fetch_payloads")
+    (responses.withColumn("load_date", F.to_date("run_ts")).write.mode("overwrite")
+     .partitionBy("load_date").json(f"{zone}/weather/raw"))
+    return spark.read.schema("city_id bigint, payload_id bigint, run_ts timestamp_ntz, payload string, "
+                             "load_date date").json(f"{zone}/weather/raw")
+
+
+def daily_run(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS,
+              dag_run_id: str = RUN_ID) -> DataFrame:
+    """The whole run: ingest documents, load the day's partition, gate, then
+    build and publish every model under audit.  Returns one row per step."""
+    prepare(spark)
+    rs = _fresh_store(spark, data_dir, "daily_run")
+    ingested = ing.ingest_payloads(rs, _payloads(spark, data_dir), rs.root, run_ts, dag_run_id)
+    n_ingested = ingested.count()
+    landed = _landed(spark, data_dir)
+    loaded = ing.load_partition(rs, landed, latest_load_date(landed), run_ts)
+    n_loaded = loaded.filter(F.col("status") == "LOADED").agg(F.sum("rows_loaded")).first()[0] or 0
+    raw = rs.raw()
+    volume, fresh = pipe.volume_and_freshness(raw, dag_run_id, run_ts)
+    gate_rows = pipe.gates(int(n_ingested + n_loaded), volume, fresh).collect()
+    steps = [("ingest", "rows", n_ingested, "pass" if n_ingested else "fail"),
+             ("load", "rows", int(n_loaded), "pass")]
+    steps += [("gate", g["gate"], g["value"], g["status"]) for g in gate_rows]
+    if all(g["status"] != "fail" for g in gate_rows):
+        raw_path = store.write_parquet(raw, f"{rs.root}/raw_snapshot")
+        models = ForecastModels(spark, data_dir, materialize=True)
+        models.raw = raw_path
+        history = models.table("city_history")
+        built = pipe.gated_build(spark, models, f"{rs.root}/published", history, run_ts).collect()
+        steps += [("build", b["model"], b["error_failures"], b["status"]) for b in built]
+    else:
+        steps.append(("build", "all", None, "skipped"))
+    return spark.createDataFrame(steps, "step string, name string, value bigint, status string")
+
+
+# ---- streams -----------------------------------------------------------------
+
+def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed file version ingested once as it arrives."""
+    return streams.stream_ingest(prepare(spark), data_dir, new_work_dir(spark, "stream_ingest"))
+
+
+def stream_transform_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents validated and flattened continuously, rejects quarantined."""
+    return streams.stream_transform_payloads(prepare(spark), data_dir,
+                                             new_work_dir(spark, "stream_transform_payloads"))
+
+
+def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revisions applied to the fact as they arrive, newest ingest winning."""
+    return streams.stream_upsert(prepare(spark), data_dir, new_work_dir(spark, "stream_upsert"))
+
+
+def stream_run_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-run row counts and first ingest times kept current."""
+    return streams.stream_run_volumes(prepare(spark), data_dir, new_work_dir(spark, "stream_run_volumes"))
+
+
+def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily summary kept current as revisions stream in."""
+    return streams.stream_daily_rollup(prepare(spark), data_dir, new_work_dir(spark, "stream_daily_rollup"))
