@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus.contract import LINEAGE_COLUMNS, RAW_COLUMNS, RAW_TYPES
+from stratus.functions import computed_once
 from stratus.functions.numbers import pin, strict_cast, strict_fits
 
 # Null tokens of the strict loaders (every column) and of the lenient one.
@@ -49,8 +50,8 @@ def split_fields(line: Column) -> Column:
 def with_lines(files: DataFrame) -> DataFrame:
     """Add ``header`` (names stripped of quotes and spaces) and ``lines`` (the
     data lines; a final line break does not start another line)."""
-    f = files.withColumn("_all", F.split(F.regexp_replace("content", r"\r\n", "\n"), "\n", -1))
-    f = f.withColumn("_all", F.when(F.element_at("_all", -1) == "",
+    f = computed_once(files, "_all", F.split(F.regexp_replace("content", r"\r\n", "\n"), "\n", -1))
+    f = computed_once(f, "_all", F.when(F.element_at("_all", -1) == "",
                                     F.slice("_all", F.lit(1), F.size("_all") - 1)).otherwise(F.col("_all")))
     f = f.withColumn("header", F.transform(split_fields(F.element_at("_all", 1)),
                                            lambda h: F.trim(unquote(F.trim(h)))))
@@ -95,7 +96,7 @@ def parse_strict(files: DataFrame, by_position: bool = False, ignore_case: bool
     many as the raw table has columns.  Values must fit the raw types."""
     f = with_lines(files).withColumn("_spec", column_spec(by_position, ignore_case))
     expected = F.lit(len(RAW_COLUMNS)) if by_position else F.size("header")
-    f = f.withColumn("_fields", F.transform("lines", split_fields))
+    f = computed_once(f, "_fields", F.transform("lines", split_fields))
 
     def per_line(fs: Column, i: Column) -> Column:
         line_no = (i + 2).cast("long")
@@ -110,8 +111,8 @@ def parse_strict(files: DataFrame, by_position: bool = False, ignore_case: bool
         return F.when(F.size(fs) != expected, count_error).otherwise(typed)
 
     problems = F.flatten(F.transform("_fields", per_line))
-    return (f.withColumn("problems", problems).withColumn("ok", F.size("problems") == 0)
-            .drop("_fields"))
+    f = computed_once(f, "problems", problems)
+    return f.withColumn("ok", F.size("problems") == 0).drop("_fields")
 
 
 def typed_rows(parsed: DataFrame, tokens: Sequence[str] = STRICT_NULLS,
@@ -120,7 +121,8 @@ def typed_rows(parsed: DataFrame, tokens: Sequence[str] = STRICT_NULLS,
     types = dict(RAW_TYPES)
     lines = (parsed.filter("ok")
              .select(*keep, "_spec", F.explode("lines").alias("_line"))
-             .withColumn("_fields", split_fields(F.col("_line"))))
+             )
+    lines = computed_once(lines, "_fields", split_fields(F.col("_line")))
     return lines.select(
         *[strict_cast(bound_text(F.col("_fields"), F.col("_spec")[i]["pos"], tokens), types[c]).alias(c)
           for i, c in enumerate(RAW_COLUMNS)],
@@ -181,8 +183,8 @@ def lenient_rows(files: DataFrame) -> DataFrame:
     content_cols = [c for c in RAW_COLUMNS if c not in LINEAGE_COLUMNS]
     f = with_lines(files).withColumn("_spec", column_spec(False, False, content_cols))
     f = f.withColumn("ok", ~F.exists("lines", lambda l: F.size(split_fields(l)) > F.size("header")))
-    lines = (f.filter("ok").select("file_id", "file_name", "path", "_spec", F.explode("lines").alias("_line"))
-             .withColumn("_fields", split_fields(F.col("_line"))))
+    lines = f.filter("ok").select("file_id", "file_name", "path", "_spec", F.explode("lines").alias("_line"))
+    lines = computed_once(lines, "_fields", split_fields(F.col("_line")))
     types = dict(RAW_TYPES)
     return lines.select(
         "file_id", "file_name", "path",
