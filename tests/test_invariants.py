@@ -77,3 +77,15 @@ def test_sketch_profile_within_bound(spark):
     distinct_exact = exact["rows"] - exact["identical"]
     distinct_approx = approx["rows"] - approx["identical"]
     assert abs(distinct_approx - distinct_exact) <= 0.02 * distinct_exact
+
+
+def test_backfill_resumes_without_reloading(spark, scratch_dir):
+    d = data_dir("sf0.01")
+    landed = read_table(spark, d, "landed_files")
+    rs = ing.RawStore(spark, scratch_dir, None, read_table(spark, d, "load_history"))
+    first = {r["load_date"]: r for r in ing.backfill(rs, landed, "2026-10-01", "2026-10-31").collect()}
+    assert len(first) == 31
+    again = ing.backfill(rs, landed, "2026-10-01", "2026-10-31").collect()
+    for r in again:
+        if first[r["load_date"]]["status"] == "loaded":
+            assert r["status"] == "nothing_new"
