@@ -90,3 +90,33 @@ def current_path(spark: SparkSession, root: str, table: str) -> str | None:
 def read_current(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     path = current_path(spark, root, table)
     return spark.read.parquet(path) if path else None
+
+
+def append_table(df: DataFrame, table: str, jdbc_url: str | None = None,
+                 properties: dict | None = None, batch_size: int = 1000) -> None:
+    """Append rows to a relational table: over JDBC in batches of
+    ``batch_size`` when a URL is given, else to a catalog table, created on
+    first write."""
+    if jdbc_url:
+        props = dict(properties or {})
+        props.setdefault("batchsize", str(batch_size))
+        df.write.mode("append").jdbc(jdbc_url, table, properties=props)
+    else:
+        df.write.mode("append").format("parquet").saveAsTable(table)
+
+
+def materialize(df: DataFrame, layer: str, name: str, kind: str = "view",
+                root: str | None = None) -> DataFrame:
+    """Publish a model in its layer: a temporary view named ``<layer>_<name>``,
+    or a rebuilt Parquet table under ``<root>/<layer>/<name>``."""
+    if kind == "view":
+        df.createOrReplaceTempView(f"{layer}_{name}")
+        return df
+    if kind == "table":
+        if root is None:
+            raise ValueError("a table needs a root folder")
+        spark = df.sparkSession
+        path, back = stage_version(df, f"{root}/{layer}", name)
+        publish(spark, f"{root}/{layer}", name, path)
+        return back
+    raise ValueError(f"kind must be view or table, not {kind!r}")
