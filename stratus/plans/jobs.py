@@ -7,7 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus import store
@@ -79,7 +79,7 @@ def forecast_fact_incremental(spark: SparkSession, data_dir: str,
     merged into it on (city_id, local_dt) and published as a new version."""
     if lookback_days < 0:
         raise ValueError("lookback_days must be at least 0")
-    models = ForecastModels(spark, data_dir, lookback=dt.timedelta(days=lookback_days))
+    models = ForecastModels(spark, data_dir, lookback=dt.timedelta(days=lookback_days), materialize=True)
     return _publish(spark, data_dir, "forecast_fact", models.fact)
 
 
@@ -92,7 +92,7 @@ def fact_lookback_refresh(spark: SparkSession, data_dir: str,
 
 def daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily per-city summary of the merged fact, replacing the stored one."""
-    return _publish(spark, data_dir, "daily_fact", ForecastModels(spark, data_dir).daily)
+    return _publish(spark, data_dir, "daily_fact", ForecastModels(spark, data_dir, materialize=True).daily)
 
 
 def align_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,19 +107,24 @@ def align_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tie_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Slots whose winner was decided by the file-name tie-breaker."""
+    """Slots whose winner was decided by the file-name tie-breaker.
+
+    Rows ranked first on ingest time are kept by a window whose partial
+    group limit runs before the shuffle; the per-slot aggregate that follows
+    groups on the same keys, so it reuses that partitioning."""
     prepare(spark)
     raw = read_table(spark, data_dir, "forecast_raw")
-    winners = m.latest_revisions(raw).filter(F.col("tie_count") > 1)
-    tied = (raw.join(winners.select("city_id", "dt", F.col("ingested_at").alias("_w")),
-                     [raw.city_id.eqNullSafe(winners.city_id), raw.dt == winners.dt,
-                      raw.ingested_at.eqNullSafe(F.col("_w"))], "left_semi"))
-    files = tied.groupBy("city_id", "dt").agg(
-        F.count_distinct("source_file_name").alias("files"),
-        F.max("source_file_name").alias("winning_file"))
-    return (winners.join(files, [winners.city_id.eqNullSafe(files.city_id), winners.dt == files.dt])
-            .select(winners.city_id, F.timestamp_seconds(winners.dt).alias("dt_utc"),
-                    "ingested_at", "tie_count", "files", "winning_file"))
+    by_slot = Window.partitionBy("city_id", "dt")
+    tied = (raw.select("city_id", "dt", "ingested_at", "source_file_name",
+                       F.rank().over(by_slot.orderBy(F.col("ingested_at").desc_nulls_last())).alias("_rank"))
+            .filter("_rank = 1"))
+    return (tied.groupBy("city_id", "dt")
+            .agg(F.first("ingested_at").alias("ingested_at"), F.count(F.lit(1)).alias("tie_count"),
+                 F.count_distinct("source_file_name").alias("files"),
+                 F.max("source_file_name").alias("winning_file"))
+            .filter(F.col("tie_count") > 1)
+            .select("city_id", F.timestamp_seconds("dt").alias("dt_utc"), "ingested_at", "tie_count",
+                    "files", "winning_file"))
 
 
 # ---- checks ---------------------------------------------------------------
