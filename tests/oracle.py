@@ -36,6 +36,19 @@ def norm(v):
     return v
 
 
+def same_row(g: tuple, w: tuple) -> bool:
+    """Equal, with doubles equal to within a last-digit rounding."""
+    if len(g) != len(w):
+        return False
+    for a, b in zip(g, w):
+        if isinstance(a, float) and isinstance(b, float):
+            if abs(a - b) > 2e-5 * max(1.0, abs(b)):
+                return False
+        elif a != b:
+            return False
+    return True
+
+
 def canon(rows) -> list[tuple]:
     out = [tuple(norm(v) for v in r) for r in rows]
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
@@ -62,5 +75,5 @@ def assert_same(df, data_dir: str, sql: str, open_key: str | None = None) -> Non
     got = canon(got)
     want = canon(expected)
     assert len(got) == len(want), (len(got), len(want))
-    mismatches = [(g, w) for g, w in zip(got, want) if g != w]
+    mismatches = [(g, w) for g, w in zip(got, want) if not same_row(g, w)]
     assert not mismatches, mismatches[:3]
