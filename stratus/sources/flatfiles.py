@@ -102,12 +102,20 @@ def parse_strict(files: DataFrame, by_position: bool = False, ignore_case: bool
         line_no = (i + 2).cast("long")
         count_error = F.array(F.struct(line_no.alias("line"), F.lit(None).cast("string").alias("column"),
                                        F.lit(None).cast("string").alias("value"), F.lit("field_count").alias("reason")))
-        checked = F.transform("_spec", lambda s: F.struct(
-            line_no.alias("line"), s["name"].alias("column"),
-            bound_text(fs, s["pos"], tokens).alias("value"), s["type"].alias("_type")))
-        bad = F.filter(checked, lambda c: c["value"].isNotNull() & ~fits(c["value"], c["_type"]))
-        typed = F.transform(bad, lambda c: F.struct(c["line"].alias("line"), c["column"].alias("column"),
-                                                    c["value"].alias("value"), F.lit("bad_type").alias("reason")))
+
+        def value(s: Column) -> Column:
+            return bound_text(fs, s["pos"], tokens)
+
+        def unfit(s: Column) -> Column:
+            v = value(s)
+            return v.isNotNull() & ~fits(v, s["type"])
+
+        # Most lines are clean: a short-circuiting test first, and problem
+        # rows are built only for lines that fail it.
+        typed = F.when(F.exists("_spec", unfit), F.transform(F.filter("_spec", unfit), lambda s: F.struct(
+            line_no.alias("line"), s["name"].alias("column"), value(s).alias("value"),
+            F.lit("bad_type").alias("reason")))).otherwise(F.array().cast(
+                "array<struct<line:bigint,column:string,value:string,reason:string>>"))
         return F.when(F.size(fs) != expected, count_error).otherwise(typed)
 
     problems = F.flatten(F.transform("_fields", per_line))
