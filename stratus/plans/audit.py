@@ -127,21 +127,20 @@ def _row(model: str, check: str, columns: str, failures: Column, severity: str =
             F.lit(severity).alias("severity")]
 
 
-def suite(models: dict[str, DataFrame]) -> DataFrame:
-    """One row per declared check: model, check, columns, failures, severity
-    and status (pass when no failures, else the severity)."""
+def model_checks(m: str, models) -> DataFrame:
+    """The declared checks of model ``m`` as (model, check, columns,
+    failures, severity) rows; row-level checks in one aggregation pass."""
     parts: list[DataFrame] = []
-    # Row-level checks: one aggregation pass per model.
-    for m, cols in NOT_NULL.items():
-        named: list[tuple[str, str, str, Column]] = [
-            ("not_null", c, "error", F.col(c).isNull()) for c in cols]
-        if m == "staged_forecast":
-            named += [("accepted_range", c, "error",
-                       F.col(c).isNotNull() & ((F.col(c) < lo) | (F.col(c) > hi)))
-                      for c, lo, hi in ACCEPTED_RANGE]
-        if m == FACT:
-            named += [("non_negative", "wind_speed", "warn", negative_wind()),
-                      ("within_bounds", "", "error", temp_outside_bounds())]
+    named: list[tuple[str, str, str, Column]] = [
+        ("not_null", c, "error", F.col(c).isNull()) for c in NOT_NULL.get(m, [])]
+    if m == "staged_forecast":
+        named += [("accepted_range", c, "error",
+                   F.col(c).isNotNull() & ((F.col(c) < lo) | (F.col(c) > hi)))
+                  for c, lo, hi in ACCEPTED_RANGE]
+    if m == FACT:
+        named += [("non_negative", "wind_speed", "warn", negative_wind()),
+                  ("within_bounds", "", "error", temp_outside_bounds())]
+    if named:
         counts = chk.count_violations(models[m], [(f"{k}|{c}|{s}", p) for k, c, s, p in named])
         parts.append(counts.select(
             F.lit(m).alias("model"),
@@ -149,17 +148,26 @@ def suite(models: dict[str, DataFrame]) -> DataFrame:
             F.split("name", r"\|").getItem(1).alias("columns"),
             F.col("failures").cast("long").alias("failures"),
             F.split("name", r"\|").getItem(2).alias("severity")))
-    for m, c in UNIQUE:
-        parts.append(chk.repeated_keys(models[m], [c], skip_null=True)
-                     .agg(*_row(m, "unique", c, F.count(F.lit(1)))))
-    for m, keys in UNIQUE_COMBINATION:
-        parts.append(chk.repeated_keys(models[m], keys)
-                     .agg(*_row(m, "unique_combination", ",".join(keys), F.count(F.lit(1)))))
-    for m, c, vals in ACCEPTED_VALUES:
-        parts.append(chk.unaccepted_values(models[m], c, vals)
-                     .agg(*_row(m, "accepted_values", c, F.count(F.lit(1)))))
-    parts.append(relationships_report(models[FACT], models["city_dimension"])
-                 .agg(*_row(FACT, "relationships", "city_id", F.count(F.lit(1)))))
-    out = reduce(DataFrame.unionByName, parts)
-    return out.withColumn(
+    for mm, c in UNIQUE:
+        if mm == m:
+            parts.append(chk.repeated_keys(models[m], [c], skip_null=True)
+                         .agg(*_row(m, "unique", c, F.count(F.lit(1)))))
+    for mm, keys in UNIQUE_COMBINATION:
+        if mm == m:
+            parts.append(chk.repeated_keys(models[m], keys)
+                         .agg(*_row(m, "unique_combination", ",".join(keys), F.count(F.lit(1)))))
+    for mm, c, vals in ACCEPTED_VALUES:
+        if mm == m:
+            parts.append(chk.unaccepted_values(models[m], c, vals)
+                         .agg(*_row(m, "accepted_values", c, F.count(F.lit(1)))))
+    if m == FACT:
+        parts.append(relationships_report(models[FACT], models["city_dimension"])
+                     .agg(*_row(FACT, "relationships", "city_id", F.count(F.lit(1)))))
+    return reduce(DataFrame.unionByName, parts).withColumn(
         "status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity")))
+
+
+def suite(models) -> DataFrame:
+    """One row per declared check: model, check, columns, failures, severity
+    and status (pass when no failures, else the severity)."""
+    return reduce(DataFrame.unionByName, [model_checks(m, models) for m in NOT_NULL])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,12 +83,33 @@ class ForecastModels:
     def current(self) -> DataFrame:
         return m.current_conditions(self.enriched, self.as_of)
 
-    def by_name(self) -> dict[str, DataFrame]:
-        return {
-            "staged_forecast": self.staged,
-            "enriched_forecast": self.enriched,
-            "city_dimension": self.city_dimension,
-            "forecast_fact_incremental": self.fact,
-            "daily_fact": self.daily,
-            "current_conditions": self.current,
-        }
+    def by_name(self) -> "LazyModels":
+        """The models by name, each built only when first asked for."""
+        return LazyModels(self)
+
+
+MODEL_ATTRIBUTES = {
+    "staged_forecast": "staged",
+    "enriched_forecast": "enriched",
+    "city_dimension": "city_dimension",
+    "forecast_fact_incremental": "fact",
+    "daily_fact": "daily",
+    "current_conditions": "current",
+}
+
+
+class LazyModels(Mapping):
+    """A read-only mapping from model name to DataFrame that builds on access,
+    so a check of one model never builds (or fails on) another."""
+
+    def __init__(self, models: ForecastModels):
+        self._models = models
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return getattr(self._models, MODEL_ATTRIBUTES[name])
+
+    def __iter__(self):
+        return iter(MODEL_ATTRIBUTES)
+
+    def __len__(self) -> int:
+        return len(MODEL_ATTRIBUTES)

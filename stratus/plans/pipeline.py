@@ -13,6 +13,7 @@ from stratus import store
 from stratus.operators import monitor as mon
 from stratus.plans import audit
 from stratus.plans import models as m
+from stratus.operators.merge import DuplicateKeyError
 from stratus.plans.build import ForecastModels
 
 log = logging.getLogger(__name__)
@@ -48,21 +49,14 @@ def gates(rows_loaded: int, volume: DataFrame, freshness: DataFrame) -> DataFram
 
 def gated_build(spark: SparkSession, models: ForecastModels, root: str, history: DataFrame,
                 snapshot_at: dt.datetime) -> DataFrame:
-    """Build every model as a candidate apart from its published version,
-    audit the candidates with the error checks, and publish a model only
-    when its own checks and all upstream checks pass.  Failed and skipped
-    models keep their previous published contents; warnings never block.
-    Returns (model, status, error_failures)."""
-    built = models.by_name()
-    built["city_history_snapshot"] = m.city_history_snapshot(history, models.staged, snapshot_at)
-    candidates = {}
-    for name, df in built.items():
-        path, _ = store.stage_version(df, root, name)
-        candidates[name] = path
-    audited = {n: spark.read.parquet(p) for n, p in candidates.items() if n in audit.NOT_NULL}
-    results = audit.suite(audited).filter(F.col("severity") == "error") \
-        .groupBy("model").agg(F.sum("failures").alias("f")).collect()
-    failures = {r["model"]: int(r["f"]) for r in results}
+    """Build the models layer by layer, each as a candidate apart from its
+    published version, audit it with its error checks, and publish it only
+    when its own and all upstream checks pass.  A model that cannot be built
+    (a merge refusing duplicate keys) fails like one that fails its checks.
+    Failed and skipped models keep their previous published contents;
+    warnings never block.  Returns (model, status, error_failures)."""
+    builders = models.by_name()
+    candidates: dict[str, DataFrame] = {}
     status: dict[str, str] = {}
     rows = []
     for name, upstream in LAYERS:
@@ -70,12 +64,29 @@ def gated_build(spark: SparkSession, models: ForecastModels, root: str, history:
             status[name] = "skipped"
             rows.append((name, "skipped", None))
             continue
-        own = failures.get(name, 0)
-        status[name] = "published" if own == 0 else "failed"
+        try:
+            if name == "city_history_snapshot":
+                df = m.city_history_snapshot(history, candidates["staged_forecast"], snapshot_at)
+            else:
+                df = builders[name]
+            path, back = store.stage_version(df, root, name)
+        except DuplicateKeyError as e:
+            log.error("%s cannot be built: %s", name, e)
+            status[name] = "failed"
+            rows.append((name, "failed", 1))
+            continue
+        candidates[name] = back
+        own = 0
+        if name in audit.NOT_NULL:
+            view = {**candidates}
+            checks = audit.model_checks(name, view).filter(F.col("severity") == "error")
+            own = int(checks.agg(F.coalesce(F.sum("failures"), F.lit(0))).first()[0])
         if own == 0:
-            store.publish(spark, root, name, candidates[name])
+            store.publish(spark, root, name, path)
+            status[name] = "published"
         else:
             log.error("%s failed %d error checks; keeping its previous version", name, own)
+            status[name] = "failed"
         rows.append((name, status[name], own))
     return spark.createDataFrame(rows, "model string, status string, error_failures bigint")
 
