@@ -170,7 +170,10 @@ def city_history_replay(raw: DataFrame) -> DataFrame:
         timed.filter(F.col("city_id").isNotNull())
         .groupBy("city_id", "_day")
         .agg(F.max_by(F.struct(F.trim("city_name").alias("city_name"), "city_population"),
-                      F.struct("ingested_at", "dt")).alias("a"))
+                      # Ties past (ingested_at, dt) are settled the same way
+                      # every day, so they never open spurious versions.
+                      F.struct("ingested_at", "dt", "source_file_name", F.trim("city_name"),
+                               "city_population")).alias("a"))
         .join(days, "_day")
         .select("city_id", "a.city_name", "a.city_population", "snapshot_at")
     )

@@ -2,11 +2,13 @@ with days as (
     select cast(ingested_at as date) as day, max(ingested_at) as snapshot_at
     from forecast_raw where ingested_at is not null group by 1
 ), states as (
-    select city_id, cast(ingested_at as date) as day,
-        arg_max(trim(city_name), (ingested_at, dt)) as city_name,
-        arg_max(city_population, (ingested_at, dt)) as city_population
-    from forecast_raw where city_id is not null and ingested_at is not null
-    group by 1, 2
+    select city_id, day, city_name, city_population from (
+        select city_id, cast(ingested_at as date) as day, trim(city_name) as city_name, city_population,
+            row_number() over (partition by city_id, cast(ingested_at as date)
+                order by ingested_at desc, dt desc nulls last, source_file_name desc nulls last,
+                         trim(city_name) desc nulls last, city_population desc nulls last) as pick
+        from forecast_raw where city_id is not null and ingested_at is not null)
+    where pick = 1
 ), timed as (
     select s.*, d.snapshot_at,
         lag(s.city_name) over w as prev_name, lag(s.city_population) over w as prev_pop,
