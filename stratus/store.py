@@ -120,3 +120,8 @@ def materialize(df: DataFrame, layer: str, name: str, kind: str = "view",
         publish(spark, f"{root}/{layer}", name, path)
         return back
     raise ValueError(f"kind must be view or table, not {kind!r}")
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())

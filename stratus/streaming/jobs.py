@@ -24,11 +24,15 @@ from stratus.sources import payloads as pl
 def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table of the data folder read as a stream of its Parquet files."""
     folder = data_dir.rstrip("/")
-    schema = spark.read.parquet(f"{folder}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    table = f"{folder}/{name}.parquet"
+    schema = spark.read.parquet(table).schema
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    if store.is_dir(spark, table):
+        return reader.parquet(table)
+    # A table stored as one file: stream its folder, keeping only that file.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def run_until_done(stream: DataFrame, checkpoint: str, batch_fn) -> None:
