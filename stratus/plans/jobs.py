@@ -320,10 +320,13 @@ def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid documents flattened to the contract; rejects go to quarantine."""
-    payloads = _payloads(spark, data_dir)
-    root = warehouse_root(spark, data_dir)
-    store.write_parquet(pl.rejected_documents(payloads), f"{root}/quarantine/payloads")
-    return pl.transform_payloads(payloads)
+    work = new_work_dir(spark, "transform_payloads")
+    reasoned = pl.with_reason(_payloads(spark, data_dir)).persist()
+    try:
+        store.write_parquet(pl.rejected_documents(reasoned, reasoned=True), f"{work}/quarantine")
+        return store.write_parquet(pl.transform_payloads(reasoned, reasoned=True), f"{work}/rows")
+    finally:
+        reasoned.unpersist()
 
 
 def bad_timestamp_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -422,18 +425,26 @@ def _report_rejected(rejected: DataFrame) -> None:
                     r["first_error_line"], r["first_error_column_name"])
 
 
+def _read_landed(spark: SparkSession, data_dir: str, by_position: bool) -> DataFrame:
+    """Parse current files once, report the rejected ones, and return the
+    accepted rows as written to the shared folder."""
+    parsed = ff.parse_strict(ff.current_files(_landed(spark, data_dir)), by_position=by_position).persist()
+    try:
+        _report_rejected(ff.rejected_files(parsed))
+        job = "read_csv_positional" if by_position else "read_csv_by_name"
+        return store.write_parquet(ff.typed_rows(parsed), f"{new_work_dir(spark, job)}/rows")
+    finally:
+        parsed.unpersist()
+
+
 def read_csv_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current landed files read into the raw schema by header name."""
-    rows, rejected = ff.read_by_name(_landed(spark, data_dir))
-    _report_rejected(rejected)
-    return rows
+    return _read_landed(spark, data_dir, by_position=False)
 
 
 def read_csv_positional(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current landed files read by position, rejecting wrong field counts."""
-    rows, rejected = ff.read_positional(_landed(spark, data_dir))
-    _report_rejected(rejected)
-    return rows
+    return _read_landed(spark, data_dir, by_position=True)
 
 
 def validate_files(spark: SparkSession, data_dir: str, load_date: str | None = None) -> DataFrame:
