@@ -83,3 +83,36 @@ def align_to_table(df: DataFrame, target_columns: Sequence[str] | None) -> tuple
     keep = set(target_columns)
     dropped = [c for c in df.columns if c not in keep]
     return df.select(*[c for c in df.columns if c in keep]), dropped
+
+
+def merge_into_partitioned(delta: DataFrame, target_path: str, keys: Sequence[str],
+                           partition_col: str, partition_expr, scratch_path: str) -> list:
+    """Upsert ``delta`` into a Parquet table partitioned by ``partition_col``,
+    rewriting only the partitions the delta touches.
+
+    Valid when the partition value is a function of the key (here the
+    forecast date of ``local_dt``), so a key never spans partitions.  Touched
+    partitions are read with partition pruning, merged, written apart and
+    then swapped in with dynamic partition overwrite; untouched partitions
+    are never read or rewritten.  New delta columns are appended to the
+    schema; old partitions read them as null (``mergeSchema``).  Returns the
+    touched partition values, a list bounded by the calendar."""
+    spark = delta.sparkSession
+    assert_unique_keys(delta, keys)
+    delta = delta.withColumn(partition_col, partition_expr)
+    touched = [r[0] for r in delta.select(partition_col).distinct().collect()]
+    if not touched:
+        return []
+    try:
+        existing = (spark.read.option("mergeSchema", "true").parquet(target_path)
+                    .filter(F.col(partition_col).isin(touched)))
+    except Exception:
+        existing = None
+    if existing is None:
+        merged = delta
+    else:
+        merged = merge_upsert(existing, delta, [*keys, partition_col], check_unique=False)
+    merged.write.mode("overwrite").partitionBy(partition_col).parquet(scratch_path)
+    (spark.read.parquet(scratch_path).hint("rebalance", partition_col).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(target_path))
+    return touched

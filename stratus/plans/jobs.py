@@ -348,8 +348,11 @@ def read_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per JSON object of the landed documents; rejected texts are
     counted per source file."""
     payloads = _payloads(spark, data_dir)
-    for r in pl.rejected_texts_per_file(payloads).collect():
-        log.warning("%s: %d texts hold no JSON object", r["source_file"], r["rejected"])
+    path = f"{new_work_dir(spark, 'read_raw_json')}/rejected_per_file"
+    counts = store.write_parquet(pl.rejected_texts_per_file(payloads), path)
+    total = counts.agg(F.sum("rejected")).first()[0]
+    if total:
+        log.warning("%d texts hold no JSON object; counts per file in %s", total, path)
     return pl.read_raw_json(payloads)
 
 
@@ -419,20 +422,23 @@ def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return ff.header_drift(_landed(spark, data_dir))
 
 
-def _report_rejected(rejected: DataFrame) -> None:
-    for r in rejected.collect():
-        log.warning("rejected %s: %s (line %s, column %s)", r["path"], r["first_error"],
-                    r["first_error_line"], r["first_error_column_name"])
+def _report_rejected(rejected: DataFrame, path: str) -> None:
+    """Store rejected files with their first error and log how many there
+    were; the list itself stays out of the driver."""
+    stored = store.write_parquet(rejected, path)
+    n = stored.count()
+    if n:
+        log.warning("%d landed files rejected; first errors in %s", n, path)
 
 
 def _read_landed(spark: SparkSession, data_dir: str, by_position: bool) -> DataFrame:
     """Parse current files once, report the rejected ones, and return the
     accepted rows as written to the shared folder."""
     parsed = ff.parse_strict(ff.current_files(_landed(spark, data_dir)), by_position=by_position).persist()
+    work = new_work_dir(spark, "read_csv_positional" if by_position else "read_csv_by_name")
     try:
-        _report_rejected(ff.rejected_files(parsed))
-        job = "read_csv_positional" if by_position else "read_csv_by_name"
-        return store.write_parquet(ff.typed_rows(parsed), f"{new_work_dir(spark, job)}/rows")
+        _report_rejected(ff.rejected_files(parsed), f"{work}/rejected")
+        return store.write_parquet(ff.typed_rows(parsed), f"{work}/rows")
     finally:
         parsed.unpersist()
 

@@ -89,3 +89,19 @@ def test_backfill_resumes_without_reloading(spark, scratch_dir):
     for r in again:
         if first[r["load_date"]]["status"] == "loaded":
             assert r["status"] == "nothing_new"
+
+
+def test_partitioned_merge_equals_whole_merge(spark, scratch_dir):
+    from stratus.operators.merge import merge_into_partitioned, merge_upsert
+    d = data_dir("sf0.01")
+    target = read_table(spark, d, "published_forecast")
+    staged = m.staged_forecast(read_table(spark, d, "forecast_raw"))
+    delta = m.fact_rows(staged).filter(F.col("ingested_at") >= F.lit("2026-10-20 06:14:58.426653").cast("timestamp_ntz"))
+    day = F.to_date("local_dt")
+    path = f"{scratch_dir}/fact"
+    target.withColumn("forecast_date", day).write.partitionBy("forecast_date").parquet(path)
+    touched = merge_into_partitioned(delta, path, ["city_id", "local_dt"], "forecast_date", day,
+                                     f"{scratch_dir}/apply")
+    assert touched
+    got = spark.read.option("mergeSchema", "true").parquet(path).select(*merge_upsert(target, delta, ["city_id", "local_dt"]).columns)
+    assert rows(got) == rows(merge_upsert(target, delta, ["city_id", "local_dt"]))
