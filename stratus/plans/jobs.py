@@ -191,6 +191,11 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(prepare(spark), data_dir, "forecast_raw")
 
 
+def newest_run_id(raw: DataFrame) -> str:
+    """The run with the latest first ingest time."""
+    return mon.newest_run(raw) or ""
+
+
 def _current_run(raw: DataFrame, current_run_id: str | None) -> str:
     if current_run_id is not None:
         return current_run_id
