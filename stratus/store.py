@@ -1,9 +1,11 @@
 """Tables in the shared folder: plain Parquet writes and published versions.
 
-A published table is a folder of versions plus a small pointer file naming the
-current one.  A new version is written completely before the pointer moves,
-and the pointer moves by an atomic rename, so readers see either the old or
-the new contents and a failed or unaudited build leaves the old ones in place.
+A published table is a folder of versions plus a log of small pointer records,
+each naming a version.  A new version is written completely before a new
+record is added, records are created by an atomic rename under a name that
+sorts after every earlier one, and readers take the newest record.  Nothing is
+ever deleted, so readers see either the old or the new contents, and a failed
+or unaudited build leaves the old ones current.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_CURRENT"
+POINTER = "_published"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -35,8 +37,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
     if not fs.rename(tmp, p):
         raise OSError(f"could not move {tmp} to {path}")
 
@@ -80,11 +80,18 @@ def stage_version(df: DataFrame, root: str, table: str,
 
 def publish(spark: SparkSession, root: str, table: str, version_path: str) -> None:
     """Make ``version_path`` the current version of ``table``."""
-    write_text(spark, f"{root}/{table}/{POINTER}", version_path)
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    write_text(spark, f"{root}/{table}/{POINTER}/{stamp}_{uuid.uuid4().hex[:8]}", version_path)
 
 
 def current_path(spark: SparkSession, root: str, table: str) -> str | None:
-    return read_text(spark, f"{root}/{table}/{POINTER}")
+    """The version named by the newest pointer record, if any."""
+    fs, p, _ = _fs(spark, f"{root}/{table}/{POINTER}")
+    if not fs.exists(p):
+        return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(p)
+                   if not st.getPath().getName().endswith(".tmp"))
+    return read_text(spark, f"{root}/{table}/{POINTER}/{names[-1]}") if names else None
 
 
 def read_current(spark: SparkSession, root: str, table: str) -> DataFrame | None:
