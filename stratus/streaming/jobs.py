@@ -103,6 +103,8 @@ def upsert_batch(state: str, daily: str | None = None):
         else:
             before_dates = (batch.select(F.to_date(F.timestamp_seconds("dt")).alias("d")).distinct())
             inc.apply_new_rows(state, batch)
+            # The broadcast side is the batch's distinct slot dates: bounded by
+            # the calendar, not by the data.
             touched = spark.read.parquet(state).join(
                 F.broadcast(before_dates.withColumnRenamed("d", inc.PARTITION)), inc.PARTITION, "left_semi")
         if daily:
