@@ -17,12 +17,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW_WORDS, PHRASE_WORDS = 13, 5
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 _BASE = 0x9E3779B97F4A7C15
 _HASH_BYTES = 5
 _COLUMNS = ("anchor", "doc", "start", "count", "hashes", "known_doc", "known_start", "known_count")
@@ -77,6 +78,16 @@ def _later(key: np.ndarray, doc: np.ndarray) -> np.ndarray:
     return later
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with about ``BLOCK_BYTES`` of text, which bounds what
+    a task holds; one longer text is a slice of its own."""
+    sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // BLOCK_BYTES
+    starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][:len(part)])
+    for start, end in zip(starts, [*starts[1:], len(part)]):
+        yield batch.slice(int(start), int(end - start))
+
+
 def _pack(batch: pa.RecordBatch, blocks: int) -> pa.RecordBatch:
     """A row per block with the windows of a batch.  What repeats an earlier
     document of the batch is known already and goes along as such; only the
@@ -160,7 +171,7 @@ def repeated_windows(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
     blocks = size // block_bytes + 1
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_pack(batch, blocks) for batch in batches if batch.num_rows)
+        return (_pack(part, blocks) for batch in batches for part in _parts(batch))
 
     packed = texts.mapInArrow(work, "block int, " + ", ".join(f"{name} binary" for name in _COLUMNS))
     return packed.groupBy("block").applyInArrow(_look_up, "doc_id long, start long, count long")
