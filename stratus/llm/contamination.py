@@ -77,9 +77,8 @@ def find_contamination(documents: DataFrame, items: DataFrame, containment: floa
     shingles = texts.select("item_id", item_words.alias("words")).select("item_id", F.array_distinct(F.transform(
         F.sequence(F.lit(1), F.greatest(F.size("words") - SHINGLE_WORDS + 1, F.lit(1))),
         lambda at: F.concat(F.lit(" "), F.array_join(F.slice("words", at, SHINGLE_WORDS), " "), F.lit(" ")))).alias("shingles"))
-    wanted = pairs.join(shingles, "item_id").select("doc_id", "item_id", "shingles")
-    both = documents.select("doc_id", "text").join(wanted, "doc_id")
-    return (both.select("doc_id", "item_id", "shingles", _plain(F.col("text")).alias("plain"))
+    plain = documents.select("doc_id", "text").join(pairs, "doc_id").select("doc_id", "item_id", _plain(F.col("text")).alias("plain"))
+    return (plain.join(shingles, "item_id")
             .select("doc_id", "item_id", "plain", F.explode("shingles").alias("shingle"))
             .groupBy("doc_id", "item_id")
             .agg(F.count_if(F.contains("plain", "shingle")).alias("shared"), F.count("*").alias("item_shingles"))
