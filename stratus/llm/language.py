@@ -30,45 +30,63 @@ class LanguageModel:
     known: dict[str, int]
     grams: dict[str, int]
     logs: np.ndarray
-    word_floor: np.ndarray
-
-    def scorer(self) -> Callable[[str | None], tuple[str, float]]:
-        """A function from text to the likeliest language and its share of the
-        belief, 0 to 1.  Ties go to the first name; a text without letters, or a
-        model without languages, gives ``UNKNOWN`` and 0."""
-        seen: dict[str, np.ndarray] = {}
-
-        def score(word: str) -> np.ndarray:
-            row = self.known.get(word)
-            if row is not None:
-                return self.logs[row]
-            marked = f"^{word}$"
-            for size in range(min(LONGEST_GRAM, len(marked)), 0, -1):
-                rows = [self.grams[gram] for gram in (marked[i:i + size] for i in range(len(marked) - size + 1))
-                        if gram in self.grams]
-                if rows:
-                    return self.logs[rows].mean(axis=0)
-            return self.word_floor
-
-        def predict(text: str | None) -> tuple[str, float]:
-            words = [word for word in _WORD.findall((text or "").lower()) if any(map(str.isalpha, word))]
-            if not words or not self.languages:
-                return UNKNOWN, 0.0
-            if len(seen) > _REMEMBERED:
-                seen.clear()
-            rows = []
-            for word in words:
-                row = seen.get(word)
-                if row is None:
-                    row = seen[word] = score(word)
-                rows.append(row)
-            # Words of a text aren't independent: evidence grows with the root of their number.
-            total = np.sum(rows, axis=0) / len(words) ** 0.5
-            belief = np.exp(total - total.max())
-            best = int(belief.argmax())
-            return self.languages[best], float(belief[best] / belief.sum())
-
-        return predict
+
+    def score(self, word: str) -> np.ndarray:
+        """The log frequency of a word in each language."""
+        row = self.known.get(word)
+        if row is not None:
+            return self.logs[row]
+        marked = f"^{word}$"
+        for size in range(min(LONGEST_GRAM, len(marked)), 0, -1):
+            rows = [self.grams[gram] for gram in (marked[i:i + size] for i in range(len(marked) - size + 1))
+                    if gram in self.grams]
+            if rows:
+                return self.logs[rows].mean(axis=0)
+        return np.zeros(len(self.languages))
+
+
+class _Scores(dict):
+    """Rows of a table of word scores, filled as words are met.  Row 0 is for
+    words without a letter, which say nothing."""
+
+    def __init__(self, model: LanguageModel):
+        self.model = model
+        self.table = np.zeros((1024, len(model.languages)))
+        self.used = 1
+
+    def __missing__(self, word: str) -> int:
+        if not any(map(str.isalpha, word)):
+            self[word] = 0
+            return 0
+        if self.used == len(self.table):
+            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
+        self.table[self.used] = self.model.score(word)
+        self[word] = self.used
+        self.used += 1
+        return self.used - 1
+
+
+def predictor(model: LanguageModel) -> Callable[[str | None], tuple[str, float]]:
+    """A function from text to the likeliest language and its share of the
+    belief, 0 to 1.  Ties go to the first name; a text without letters, or a
+    model without languages, gives ``UNKNOWN`` and 0."""
+    scores = _Scores(model)
+
+    def predict(text: str | None) -> tuple[str, float]:
+        nonlocal scores
+        if len(scores) > _REMEMBERED:
+            scores = _Scores(model)
+        rows = np.array(list(map(scores.__getitem__, _WORD.findall((text or "").lower()))), np.int64)
+        count = np.count_nonzero(rows)
+        if not count or not model.languages:
+            return UNKNOWN, 0.0
+        # Words of a text aren't independent: evidence grows with the root of their number.
+        total = scores.table[rows].sum(axis=0) / count ** 0.5
+        belief = np.exp(total - total.max())
+        best = int(belief.argmax())
+        return model.languages[best], float(belief[best] / belief.sum())
+
+    return predict
 
 
 def _log_shares(counts: DataFrame, item: str, most: int) -> tuple[list[str], dict[tuple[str, str], int]]:
@@ -110,7 +128,7 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS, words: int = KNOWN_WOR
 
     logs = np.concatenate([table(known, word_counts), table(short, gram_counts)])
     return LanguageModel(languages, {word: i for i, word in enumerate(known)},
-                         {gram: len(known) + i for i, gram in enumerate(short)}, logs, np.zeros(len(languages)))
+                         {gram: len(known) + i for i, gram in enumerate(short)}, logs)
 
 
 def predict(text: Column, model: LanguageModel, spark) -> Column:
@@ -119,9 +137,9 @@ def predict(text: Column, model: LanguageModel, spark) -> Column:
 
     @F.pandas_udf("lang_pred string, score double")
     def languages(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        scorer = shared.value.scorer()
+        guess = predictor(shared.value)
         for texts in batches:
-            yield pd.DataFrame([scorer(text) for text in texts], columns=["lang_pred", "score"])
+            yield pd.DataFrame([guess(text) for text in texts], columns=["lang_pred", "score"])
 
     return languages(text)
 
