@@ -12,9 +12,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratus import store
+
 
 class DuplicateKeyError(ValueError):
     """The delta holds two rows for one key, so the merge is ambiguous."""
@@ -43,7 +45,7 @@ def since_watermark(delta: DataFrame, ts: str, mark: dt.datetime | None,
 def assert_unique_keys(delta: DataFrame, keys: Sequence[str]) -> None:
     """Fail when two delta rows share a non-null key."""
     dup = (
-        delta.filter(F.greatest(*[F.col(k).isNull() for k in keys]) == F.lit(False))
+        delta.dropna(subset=list(keys))
         .groupBy(*keys).count().filter(F.col("count") > 1)
         .limit(1).collect()
     )
@@ -85,6 +87,12 @@ def align_to_table(df: DataFrame, target_columns: Sequence[str] | None) -> tuple
     return df.select(*[c for c in df.columns if c in keep]), dropped
 
 
+def among(column: str, values: Sequence) -> Column:
+    """Whether a column has one of a few values; null counts as a value."""
+    known = F.coalesce(F.col(column).isin([v for v in values if v is not None]), F.lit(False))
+    return known | F.col(column).isNull() if None in values else known
+
+
 def merge_into_partitioned(delta: DataFrame, target_path: str, keys: Sequence[str],
                            partition_col: str, partition_expr, scratch_path: str) -> list:
     """Upsert ``delta`` into a Parquet table partitioned by ``partition_col``,
@@ -103,15 +111,11 @@ def merge_into_partitioned(delta: DataFrame, target_path: str, keys: Sequence[st
     touched = [r[0] for r in delta.select(partition_col).distinct().collect()]
     if not touched:
         return []
-    try:
-        existing = (spark.read.option("mergeSchema", "true").parquet(target_path)
-                    .filter(F.col(partition_col).isin(touched)))
-    except Exception:
-        existing = None
-    if existing is None:
-        merged = delta
-    else:
+    if store.exists(spark, target_path):
+        existing = spark.read.option("mergeSchema", "true").parquet(target_path).filter(among(partition_col, touched))
         merged = merge_upsert(existing, delta, [*keys, partition_col], check_unique=False)
+    else:
+        merged = delta
     merged.write.mode("overwrite").partitionBy(partition_col).parquet(scratch_path)
     (spark.read.parquet(scratch_path).hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(target_path))

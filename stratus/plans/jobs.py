@@ -16,6 +16,7 @@ from stratus.operators import incremental as inc
 from stratus.operators import monitor as mon
 from stratus.operators import profile as prof
 from stratus.operators.merge import align_to_table as align_columns
+from stratus.operators.versions import published_versions
 from stratus.plans import audit
 from stratus.plans import ingest as ing
 from stratus.plans import pipeline as pipe
@@ -96,9 +97,12 @@ def daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def align_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuilt fact rows restricted to the columns the published fact has."""
+    """Rebuilt fact rows restricted to the columns the published fact has; all
+    columns if there is no published fact yet."""
     prepare(spark)
     rows = m.fact_rows(ForecastModels(spark, data_dir).staged)
+    if not store.exists(spark, f"{data_dir.rstrip('/')}/published_forecast.parquet"):
+        return rows
     target = read_table(spark, data_dir, "published_forecast")
     aligned, dropped = align_columns(rows, target.columns)
     if dropped:
@@ -367,11 +371,8 @@ def land_raw_json(spark: SparkSession, data_dir: str, load_date: dt.date | None
     payloads = _payloads(spark, data_dir)
     rows = pl.landing_rows(payloads, F.lit(load_date) if load_date else None)
     zone = f"{warehouse_root(spark, data_dir)}/landing/raw"
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_date").json(zone))
-    back = spark.read.schema("payload_id bigint, city_id bigint, run_ts timestamp_ntz, payload string, "
-                             "load_date date").json(zone)
-    return back.select("payload_id", "load_date", "city_id", "run_ts", "payload")
+    ing.land_documents(rows, zone)
+    return ing.read_landed(spark, zone).select("payload_id", "load_date", "city_id", "run_ts", "payload")
 
 
 # ---- landed files and the ledger ---------------------------------------------
@@ -560,6 +561,13 @@ def gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipe.gated_build(spark, models, f"{warehouse_root(spark, data_dir)}/published", history, at)
 
 
+def published_fact_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published model version with what its checks found, marking the
+    current one and the one to go back to."""
+    prepare(spark)
+    return published_versions(read_table(spark, data_dir, "model_versions"), read_table(spark, data_dir, "check_results"))
+
+
 def fetch_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """One document per configured location from the provider, landed.
 
@@ -583,7 +591,8 @@ def fetch_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS,
               dag_run_id: str = RUN_ID) -> DataFrame:
     """The whole run: ingest documents, load the day's partition, gate, then
-    build and publish every model under audit.  Returns one row per step."""
+    build and publish every model under audit.  Returns one row per step; a
+    failing gate raises ``GateFailed`` once the steps are written."""
     prepare(spark)
     rs = _fresh_store(spark, data_dir, "daily_run")
     ingested = ing.ingest_payloads(rs, _payloads(spark, data_dir), rs.root, run_ts, dag_run_id)
@@ -593,9 +602,9 @@ def daily_run(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS,
     n_loaded = loaded.filter(F.col("status") == "LOADED").agg(F.sum("rows_loaded")).first()[0] or 0
     raw = rs.raw()
     volume, fresh = pipe.volume_and_freshness(raw, dag_run_id, run_ts)
-    gate_rows = pipe.gates(int(n_ingested + n_loaded), volume, fresh).collect()
+    gate_rows = pipe.gates(int(n_loaded), volume, fresh).collect()
     steps = [("ingest", "rows", n_ingested, "pass" if n_ingested else "fail"),
-             ("load", "rows", int(n_loaded), "pass")]
+             ("load", "rows", int(n_loaded), "pass" if n_loaded else "fail")]
     steps += [("gate", g["gate"], g["value"], g["status"]) for g in gate_rows]
     if all(g["status"] != "fail" for g in gate_rows):
         raw_path = store.write_parquet(raw, f"{rs.root}/raw_snapshot")
@@ -606,7 +615,12 @@ def daily_run(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS,
         steps += [("build", b["model"], b["error_failures"], b["status"]) for b in built]
     else:
         steps.append(("build", "all", None, "skipped"))
-    return spark.createDataFrame(steps, "step string, name string, value bigint, status string")
+    report = store.write_parquet(spark.createDataFrame(steps, "step string, name string, value bigint, status string"),
+                                 f"{rs.root}/steps")
+    failed = [g["gate"] for g in gate_rows if g["status"] == "fail"]
+    if failed:
+        raise pipe.GateFailed(f"run {dag_run_id} failed {', '.join(failed)}; its steps are in {rs.root}/steps")
+    return report
 
 
 # ---- streams -----------------------------------------------------------------

@@ -81,7 +81,8 @@ def enriched_forecast(staged: DataFrame) -> DataFrame:
 
 
 def city_dimension(staged: DataFrame) -> DataFrame:
-    """Each city's attributes from its furthest slot (greatest dt_utc).
+    """Each city's attributes from its furthest slot (greatest dt_utc;
+    a null one, inside its struct, comes before all others but still counts).
 
     An aggregate rather than a window: partial aggregation keeps one row per
     city per map task, so even a city holding a third of all rows costs one
@@ -89,7 +90,7 @@ def city_dimension(staged: DataFrame) -> DataFrame:
     attrs = [c for c in CITY_DIMENSION_COLUMNS if c != "city_id"]
     return (
         staged.groupBy("city_id")
-        .agg(F.max_by(F.struct(*attrs), "dt_utc").alias("a"))
+        .agg(F.max_by(F.struct(*attrs), F.struct("dt_utc")).alias("a"))
         .select("city_id", *[F.col(f"a.{c}").alias(c) for c in attrs])
     )
 

@@ -94,25 +94,19 @@ def stream_transform_payloads(spark: SparkSession, data_dir: str, work: str) ->
 def upsert_batch(state: str, daily: str | None = None):
     """Fold a batch of raw revisions into the stored winners (see
     ``incremental``); with ``daily``, recompute the daily rows of every
-    forecast date whose winners changed, so replaced revisions stop counting."""
+    forecast date that the touched winners had before or have now, so replaced revisions stop counting."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if not store.exists(spark, state):
-            inc.write_state(inc.initial_state(batch), state)
-            touched = inc.initial_state(batch)
-        else:
-            before_dates = (batch.select(F.to_date(F.timestamp_seconds("dt")).alias("d")).distinct())
-            inc.apply_new_rows(state, batch)
-            # The broadcast side is the batch's distinct slot dates: bounded by
-            # the calendar, not by the data.
-            touched = spark.read.parquet(state).join(
-                F.broadcast(before_dates.withColumnRenamed("d", inc.PARTITION)), inc.PARTITION, "left_semi")
-        if daily:
-            dates = [r[0] for r in touched.select(F.to_date("local_dt")).distinct().collect()]
-            if dates:
-                winners = spark.read.parquet(state).filter(F.to_date("local_dt").isin(dates))
-                (daily_rollup(winners).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("forecast_date").parquet(daily))
+        like = inc.initial_state(batch)
+        slot_dates = [r[0] for r in like.select(inc.PARTITION).distinct().collect()]
+        days = lambda: {r[0] for r in inc.stored_rows(state, slot_dates, like)
+                        .select(F.to_date("local_dt")).distinct().collect()}
+        before = days() if daily else set()
+        inc.apply_new_rows(state, batch)
+        dates = [day for day in before | days() if day is not None] if daily else []
+        if dates:
+            winners = inc.read_state(state, batch.sparkSession).filter(F.to_date("local_dt").isin(dates))
+            (daily_rollup(winners).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("forecast_date").parquet(daily))
     return write
 
 
