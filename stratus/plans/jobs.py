@@ -615,8 +615,8 @@ def daily_run(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS,
         steps += [("build", b["model"], b["error_failures"], b["status"]) for b in built]
     else:
         steps.append(("build", "all", None, "skipped"))
-    report = store.write_parquet(spark.createDataFrame(steps, "step string, name string, value bigint, status string"),
-                                 f"{rs.root}/steps")
+    report = spark.createDataFrame(steps, "step string, name string, value bigint, status string")
+    store.write_parquet(report, f"{rs.root}/steps")
     failed = [g["gate"] for g in gate_rows if g["status"] == "fail"]
     if failed:
         raise pipe.GateFailed(f"run {dag_run_id} failed {', '.join(failed)}; its steps are in {rs.root}/steps")

@@ -82,8 +82,11 @@ def bound_text(fields: Column, pos: Column, tokens: Sequence[str]) -> Column:
 
 def fits(v: Column, type_name: Column) -> Column:
     """Whether non-null text fits a raw type given by name (strict loaders):
-    numbers must be plain decimals, times yyyy-MM-dd HH:mm:ss[.ffffff]."""
-    return (F.when(type_name.isin("bigint", "double"), strict_fits(v, "double"))
+    numbers must be plain decimals, long ones within 64 bits, times
+    yyyy-MM-dd HH:mm:ss[.ffffff]."""
+    in_range = F.coalesce(v.try_cast("decimal(38,10)").between(F.lit(-(1 << 63)), F.lit((1 << 63) - 1)), F.lit(False))
+    return (F.when(type_name == "bigint", strict_fits(v, "double") & in_range)
+            .when(type_name == "double", strict_fits(v, "double"))
             .when(type_name == "timestamp_ntz", strict_fits(v, "timestamp_ntz"))
             .otherwise(F.lit(True)))
 

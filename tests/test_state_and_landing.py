@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from stratus.operators.merge import among, merge_into_partitioned
@@ -10,6 +11,7 @@ from stratus.plans import jobs
 from stratus.plans.ingest import land_documents, read_landed
 from stratus.plans.models import city_dimension
 from stratus.contract import CITY_DIMENSION_COLUMNS
+from stratus.sources.flatfiles import fits
 from stratus.sources.payloads import schema_drift
 from tests.conftest import data_dir
 
@@ -70,3 +72,18 @@ def test_published_versions(spark):
     found = {r.version_id: (r.audit_status, r.error_failures, r.is_current, r.is_rollback) for r in published_versions(versions, results).collect()}
     assert found == {1: ("warn", 0, False, True), 2: ("error", 0, False, False), 3: ("none", 0, False, False),
                      4: ("error", 2, True, False), 6: ("none", 0, True, False)}
+
+
+def test_long_values_must_fit_64_bits(spark):
+    values = ["5", "10000.0", "-9223372036854775808", "9223372036854775807", "9223372036854775808", "99999999999999999999", "x"]
+    t = spark.createDataFrame([(v,) for v in values], "v string")
+    fit = lambda kind: [r[0] for r in t.select(fits(F.col("v"), F.lit(kind))).collect()]
+    assert fit("bigint") == [True] * 4 + [False] * 3
+    assert fit("double") == [True] * 6 + [False]
+
+
+def test_a_failed_gate_stops_the_run(spark, monkeypatch):
+    failed = spark.createDataFrame([("volume", 1, "fail")], "gate string, value bigint, status string")
+    monkeypatch.setattr(jobs.pipe, "gates", lambda *_: failed)
+    with pytest.raises(jobs.pipe.GateFailed, match="volume"):
+        jobs.daily_run(spark, data_dir("sf0.001"))
