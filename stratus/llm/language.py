@@ -133,11 +133,12 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS, words: int = KNOWN_WOR
 
 def predict(text: Column, model: LanguageModel, spark) -> Column:
     """The language of a text column, as a struct of lang_pred and score."""
-    shared = spark.sparkContext.broadcast(model)
+    # Plain values, which executors can read without this library.
+    shared = spark.sparkContext.broadcast((model.languages, model.known, model.grams, model.logs))
 
     @F.pandas_udf("lang_pred string, score double")
     def languages(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        guess = predictor(shared.value)
+        guess = predictor(LanguageModel(*shared.value))
         for texts in batches:
             yield pd.DataFrame([guess(text) for text in texts], columns=["lang_pred", "score"])
 
