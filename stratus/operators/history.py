@@ -28,8 +28,8 @@ def snapshot(history: DataFrame, source: DataFrame, key: str,
 
     A key whose open version differs from the source on ``check_cols``
     (null-safe, exact) is closed at ``at`` and reopened with the new values; a
-    key with no history gets an open version from ``at``.  Everything else is
-    unchanged, so applying the same source twice changes nothing.
+    key without an open version, new or closed earlier, gets one from ``at``.
+    Everything else is unchanged, so applying the same source twice changes nothing.
     """
     at_lit = F.lit(at).cast("timestamp_ntz")
     cols = [key, *check_cols]
@@ -38,8 +38,8 @@ def snapshot(history: DataFrame, source: DataFrame, key: str,
     changed = (src.join(open_, F.col(f"s.{key}") == F.col(f"o.{key}"), "inner")
                .filter(~_same(check_cols, "s", "o"))
                .select(*[F.col(f"s.{c}").alias(c) for c in cols]))
-    new_keys = src.join(history.select(key).distinct(), on=key, how="left_anti")
-    opened = changed.unionByName(new_keys)
+    without_open = src.join(open_.select(key), on=key, how="left_anti")
+    opened = changed.unionByName(without_open)
     closing = changed.select(F.col(key).alias("_close_key"))
     closed = (
         history.join(closing, (F.col(key) == F.col("_close_key")) & F.col("valid_to").isNull(), "left")

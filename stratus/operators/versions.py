@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -37,3 +39,23 @@ def published_versions(versions: DataFrame, results: DataFrame) -> DataFrame:
     return marked.join(back, ["target", "model"], "left").select(
         "version_id", "target", "model", "written_at", "published_at", "row_count", "audit_status", "error_failures",
         "is_current", F.coalesce(order == F.col("back"), F.lit(False)).alias("is_rollback"))
+
+
+def expired_versions(versions: DataFrame, results: DataFrame, as_of: dt.datetime, keep_days: int) -> DataFrame:
+    """Stored versions that nothing needs at ``as_of``, with their removal time.
+
+    Needed are the current version of each target and model, the one to go back to, and
+    all written or published in the last ``keep_days`` days."""
+    since = F.lit(as_of - dt.timedelta(days=keep_days)).cast("timestamp_ntz")
+    old = F.coalesce(F.greatest("written_at", "published_at") < since, F.lit(True))
+    needed = published_versions(versions, results).where("is_current or is_rollback").select("version_id")
+    return versions.where(F.col("removed_at").isNull() & old).join(needed, "version_id", "left_anti").select(
+        "version_id", "target", "model", "written_at", "size_bytes",
+        F.lit(as_of).cast("timestamp_ntz").alias("removed_at"))
+
+
+def record_removals(versions: DataFrame, expired: DataFrame) -> DataFrame:
+    """The version log with the removal time of expired versions filled in."""
+    removed = expired.select("version_id", F.col("removed_at").alias("_removed"))
+    return (versions.join(removed, "version_id", "left")
+            .withColumn("removed_at", F.coalesce("removed_at", "_removed")).select(versions.columns))

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.contract import WEATHER_MAIN_VALUES
 from stratus.functions.bands import PRECIP_TYPES, TEMP_LABELS, WIND_LABELS
 from stratus.operators import checks as chk
+from stratus.plans.models import stage_columns
 
 # Required (not null) columns per model.
 NOT_NULL = {
@@ -121,6 +122,40 @@ def wind_warning_rows(fact: DataFrame) -> DataFrame:
         "city_id", "local_dt", "wind_speed", "ingested_at")
 
 
+def staging_rules() -> list[tuple[str, str, Column]]:
+    """(check, column, violation) of every check on single staged values."""
+    model = "staged_forecast"
+    return ([("not_null", c, F.col(c).isNull()) for c in NOT_NULL[model]]
+            + [("accepted_values", c, ~F.col(c).isin(values)) for m, c, values in ACCEPTED_VALUES if m == model]
+            + [("accepted_range", c, ~F.col(c).between(low, high)) for c, low, high in ACCEPTED_RANGE])
+
+
+def trace_bad_values(raw: DataFrame) -> DataFrame:
+    """Per slot and violated staging check: the run and file that first brought the bad
+    value, and the file whose forecast replaced it, if one did.
+
+    A row's violations travel as bits of one number, so all revisions of a slot meet in
+    one shuffle of narrow rows."""
+    rules = staging_rules()
+    slot, order = ["city_id", "dt_utc"], ["ingested_at", "source_file_name"]
+    broken = reduce(Column.bitwiseOR, [F.when(bad, F.lit(1 << i)).otherwise(F.lit(0)) for i, (_, _, bad) in enumerate(rules)])
+    revisions = (stage_columns(raw, keep=["source_file_name", "dag_run_id"])
+                 .select(*slot, *order, "dag_run_id", broken.alias("broken")).repartition(*slot)
+                 .groupBy(*slot, *order).agg(F.bit_or("broken").alias("broken"), F.min("dag_run_id").alias("run"))
+                 .withColumn("next", F.lead(F.struct("source_file_name")).over(Window.partitionBy(*slot).orderBy(*order))))
+    named = F.array(*[F.struct(F.lit(check).alias("check"), F.lit(c).alias("column"), F.lit(1 << i).alias("bit"))
+                      for i, (check, c, _) in enumerate(rules)])
+    bad = revisions.where("broken != 0").withColumn(
+        "rule", F.explode(F.filter(named, lambda r: r["bit"].bitwiseAND(F.col("broken")) != 0)))
+    when = F.struct(*order)
+    return (bad.groupBy(*slot, "rule.check", "rule.column")
+            .agg(F.count(F.lit(1)).alias("bad_revisions"), F.min_by(F.struct(*order, "run"), when).alias("first"),
+                 F.max_by("next", when).alias("next"))
+            .select(*slot, "check", "column", "bad_revisions", F.col("first.ingested_at").alias("first_ingested_at"),
+                    F.col("first.source_file_name").alias("first_file"), F.col("first.run").alias("first_run"),
+                    F.col("next").isNull().alias("live"), F.col("next.source_file_name").alias("fixed_by")))
+
+
 def _row(model: str, check: str, columns: str, failures: Column, severity: str = "error") -> list[Column]:
     return [F.lit(model).alias("model"), F.lit(check).alias("check"),
             F.lit(columns).alias("columns"), failures.cast("long").alias("failures"),

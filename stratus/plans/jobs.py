@@ -16,7 +16,7 @@ from stratus.operators import incremental as inc
 from stratus.operators import monitor as mon
 from stratus.operators import profile as prof
 from stratus.operators.merge import align_to_table as align_columns
-from stratus.operators.versions import published_versions
+from stratus.operators.versions import expired_versions, published_versions, record_removals
 from stratus.plans import audit
 from stratus.plans import ingest as ing
 from stratus.plans import pipeline as pipe
@@ -96,6 +96,11 @@ def daily_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, data_dir, "daily_fact", ForecastModels(spark, data_dir, materialize=True).daily)
 
 
+def daily_outlook_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's daily outlook as it stood on every day it was forecast."""
+    return m.daily_outlook_archive(_raw(spark, data_dir))
+
+
 def align_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuilt fact rows restricted to the columns the published fact has; all
     columns if there is no published fact yet."""
@@ -140,7 +145,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated city ids in the city dimension and the current conditions."""
-    return audit.unique_report(ForecastModels(spark, data_dir).by_name())
+    return audit.unique_report(ForecastModels(spark, data_dir, materialize=True).by_name())
 
 
 def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +156,7 @@ def check_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values outside their accepted lists in the staged and enriched models."""
-    return audit.accepted_values_report(ForecastModels(spark, data_dir).by_name())
+    return audit.accepted_values_report(ForecastModels(spark, data_dir, materialize=True).by_name())
 
 
 def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,13 +172,13 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_within_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows whose temperature lies outside their own minimum and maximum."""
-    return audit.within_bounds_report(ForecastModels(spark, data_dir).fact)
+    return audit.within_bounds_report(ForecastModels(spark, data_dir, materialize=True).fact)
 
 
 def wind_speed_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Negative fact wind speeds: a warning that never blocks; the rows are
     stored in the audit table, replacing the previous run's failures."""
-    rows = audit.wind_warning_rows(ForecastModels(spark, data_dir).fact)
+    rows = audit.wind_warning_rows(ForecastModels(spark, data_dir, materialize=True).fact)
     stored = _publish(spark, data_dir, "audit/non_negative_wind_speed", rows)
     n = stored.count()
     if n:
@@ -181,6 +186,12 @@ def wind_speed_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+def trace_bad_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that violates a staging check, with the run that brought it and
+    the file that replaced it."""
+    return audit.trace_bad_values(_raw(spark, data_dir))
+
+
 def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declared check with its failure count, severity and status."""
     return audit.suite(ForecastModels(spark, data_dir, materialize=True).by_name())
@@ -568,6 +579,18 @@ def published_fact_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return published_versions(read_table(spark, data_dir, "model_versions"), read_table(spark, data_dir, "check_results"))
 
 
+def expire_model_versions(spark: SparkSession, data_dir: str, as_of: dt.datetime = FRESHNESS_AS_OF,
+                          keep_days: int = 14) -> DataFrame:
+    """Model versions that are no longer needed, marked as removed in a new version of
+    the log.  Their files are left to the storage's own clean-up, which goes by the log."""
+    prepare(spark)
+    versions = read_table(spark, data_dir, "model_versions")
+    expired = store.write_parquet(expired_versions(versions, read_table(spark, data_dir, "check_results"), as_of, keep_days),
+                                  f"{new_work_dir(spark, 'expire_model_versions')}/expired")
+    _publish(spark, data_dir, "model_versions", record_removals(versions, expired))
+    return expired
+
+
 def fetch_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """One document per configured location from the provider, landed.
 

@@ -9,6 +9,7 @@ raw -> staged -+-> enriched -> current conditions
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from stratus.contract import (
     TRIMMED_COLUMNS,
 )
 from stratus.functions.bands import precip_type, temp_category, wind_category
+from stratus.functions.numbers import hundredths, rounded_mean_2dp
 from stratus.operators import history as hist
 from stratus.operators.dedupe import greatest_first, latest_per_key, newest_first
 from stratus.operators.merge import high_watermark, merge_upsert, since_watermark
@@ -33,8 +35,9 @@ def local_slot(dt_txt: Column) -> Column:
     return F.try_to_timestamp(dt_txt, F.lit(SLOT_FORMAT)).cast("timestamp_ntz")
 
 
-def stage_columns(raw: DataFrame, keep_file: bool = False) -> DataFrame:
-    """Type and trim raw columns into the staged layout (no deduplication)."""
+def stage_columns(raw: DataFrame, keep_file: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """Type and trim raw columns into the staged layout (no deduplication),
+    followed by the columns named in ``keep``."""
     exprs: dict[str, Column] = {
         "dt_utc": F.timestamp_seconds("dt"),
         "local_dt": local_slot(F.col("dt_txt")),
@@ -52,7 +55,7 @@ def stage_columns(raw: DataFrame, keep_file: bool = False) -> DataFrame:
         cols.append(F.col("tie_count"))
     if keep_file:
         cols.append(F.col("source_file_name"))
-    return raw.select(*cols)
+    return raw.select(*cols, *keep)
 
 
 def latest_revisions(raw: DataFrame) -> DataFrame:
@@ -118,6 +121,35 @@ def daily_fact(fact: DataFrame) -> DataFrame:
     return daily_rollup(fact)
 
 
+def daily_outlook_archive(raw: DataFrame) -> DataFrame:
+    """Each city's daily outlook as it stood at the end of every day it was forecast.
+
+    A revision holds from its ingest date until a later date brings another one of its
+    slot, so one window finds all that were ever the latest at the end of a day.  Each
+    then counts on the city's issue dates in that span, up to the forecast date."""
+    timed = (raw.where(F.col("city_id").isNotNull() & F.col("ingested_at").isNotNull())
+             .withColumn("_from", F.to_date("ingested_at")))
+    by_slot = Window.partitionBy("city_id", "dt").orderBy("ingested_at", "source_file_name")
+    standing = (stage_columns(timed, keep=["dt", "source_file_name", "_from"])
+                .select("city_id", F.to_date("local_dt").alias("forecast_date"), "main_temp", "main_temp_min",
+                        "main_temp_max", "rain_3h", "snow_3h", "_from", F.lead("_from").over(by_slot).alias("_until"))
+                .where(F.col("_until").isNull() | (F.col("_until") > F.col("_from"))))
+    issued = timed.groupBy("city_id").agg(F.collect_set("_from").alias("_issued"))  # bounded by the calendar
+    counts = lambda day: ((day >= F.col("_from")) & (day <= F.col("forecast_date"))
+                          & F.coalesce(day < F.col("_until"), F.lit(True)))
+    total = lambda c: (F.sum(hundredths(F.coalesce(c, F.lit(0)))).cast("decimal(38,0)") / 100).cast("decimal(18,2)")
+    return (standing.join(issued, "city_id")
+            .withColumn("issue_date", F.explode(F.filter("_issued", counts)))
+            .groupBy("city_id", "issue_date", "forecast_date")
+            .agg(F.min("main_temp_min").alias("temp_min"), F.max("main_temp_max").alias("temp_max"),
+                 F.sum(hundredths(F.col("main_temp"))).alias("_sum"), F.count("main_temp").alias("_n"),
+                 total("rain_3h").alias("total_rain"), total("snow_3h").alias("total_snow"),
+                 F.count(F.lit(1)).alias("forecast_periods"))
+            .select("city_id", "issue_date", "forecast_date",
+                    F.date_diff("forecast_date", "issue_date").cast("long").alias("lead_days"), "temp_min", "temp_max",
+                    rounded_mean_2dp("_sum", "_n").alias("temp_avg"), "total_rain", "total_snow", "forecast_periods"))
+
+
 def current_conditions(enriched: DataFrame, as_of: dt.datetime,
                        tolerance: dt.timedelta = dt.timedelta(hours=4)) -> DataFrame:
     """Per city, the slot nearest to ``as_of`` within ``tolerance`` either

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratus.operators.merge import among, merge_into_partitioned
-from stratus.operators.versions import published_versions
+from stratus.operators.history import snapshot
+from stratus.operators.versions import expired_versions, published_versions, record_removals
 from stratus.plans import jobs
 from stratus.plans.ingest import land_documents, read_landed
 from stratus.plans.models import city_dimension
@@ -87,3 +88,26 @@ def test_a_failed_gate_stops_the_run(spark, monkeypatch):
     monkeypatch.setattr(jobs.pipe, "gates", lambda *_: failed)
     with pytest.raises(jobs.pipe.GateFailed, match="volume"):
         jobs.daily_run(spark, data_dir("sf0.001"))
+
+
+def test_a_city_whose_versions_are_all_closed_is_opened_again(spark):
+    history = spark.createDataFrame([(1, "Aa", 5, "v1", RUN - dt.timedelta(days=9), RUN - dt.timedelta(days=5)), (2, "Bb", 5, "v2", RUN - dt.timedelta(days=9), None)],
+                                    "city_id long, city_name string, city_population long, scd_id string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    source = spark.createDataFrame([(1, "Aa", 5), (2, "Bb", 5)], "city_id long, city_name string, city_population long")
+    after = snapshot(history, source, "city_id", ["city_name", "city_population"], RUN)
+    assert sorted((r.city_id, r.valid_to is None) for r in after.collect()) == [(1, False), (1, True), (2, True)]
+
+
+def test_only_versions_nobody_needs_expire(spark):
+    day = lambda n: RUN + dt.timedelta(days=n)
+    # Version 4 is current, 3 failed its checks, so 2 is the one to go back to; 5 was never published; 6 is recent.
+    versions = spark.createDataFrame(
+        [(1, day(0), day(0), None), (2, day(1), day(1), None), (3, day(2), day(2), None), (4, day(3), day(3), None),
+         (5, day(0), None, None), (6, day(38), None, None), (7, day(0), None, day(5))],
+        "version_id long, written_at timestamp_ntz, published_at timestamp_ntz, removed_at timestamp_ntz").selectExpr(
+        "*", "'prod' AS target", "'daily_fact' AS model", "1L AS row_count", "1L AS size_bytes")
+    results = spark.createDataFrame([(1, 3, "unique", "a", "error", 2, day(2))],
+                                    "result_id long, version_id long, check string, columns string, severity string, failures long, checked_at timestamp_ntz")
+    expired = expired_versions(versions, results, day(40), 14)
+    assert sorted(r.version_id for r in expired.collect()) == [1, 3, 5]
+    assert expired_versions(record_removals(versions, expired), results, day(40), 14).count() == 0
