@@ -24,6 +24,7 @@ from stratus.functions import files as fn
 from stratus.sources import flatfiles as ff
 from stratus.sources import ledger as led
 from stratus.sources import payloads as pl
+from stratus.sources.fetch import Transport, fetch_documents
 from stratus.streaming import jobs as streams
 from stratus.plans import models as m
 from stratus.plans.build import CONDITIONS_AS_OF, ForecastModels, warehouse_root
@@ -533,6 +534,20 @@ def load_directory(spark: SparkSession, data_dir: str, load_ts: dt.datetime = RU
     return ing.load_directory(rs, _landed(spark, data_dir), load_ts, dag_run_id)
 
 
+def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed output files loaded day by day into a catalog table, created on first
+    use, which itself tells what it holds: one run per landed date, in order."""
+    work = new_work_dir(spark, "append_table")
+    table = f"stratus.flat_forecast_{work.rsplit('/', 1)[-1]}"
+    landed = ff.current_files(_landed(spark, data_dir))
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS stratus LOCATION '{work}/schema'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ing.RAW_SCHEMA}) USING parquet LOCATION '{work}/table'")
+    for day in sorted(r[0] for r in landed.select("load_date").distinct().collect()):  # bounded by the calendar
+        ing.append_new_files(spark, landed.where(F.col("load_date") <= F.lit(day)), table,
+                             dt.datetime.combine(day, dt.time()), f"{work}/report/load_date={day}")
+    return spark.table(table)
+
+
 def write_flat_csv(spark: SparkSession, data_dir: str, run_id: str | None = None,
                    load_date: dt.date | None = None) -> DataFrame:
     """One run's raw rows written as a committed CSV and read back as text."""
@@ -591,24 +606,21 @@ def expire_model_versions(spark: SparkSession, data_dir: str, as_of: dt.datetime
     return expired
 
 
-def fetch_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One document per configured location from the provider, landed.
-
-    The locations are the cities the documents name; the provider here is
-    the document table itself, answering each request with the newest
-    document for that city."""
-    prepare(spark)
-    landed = pl.landing_rows(_payloads(spark, data_dir))
-    requests = landed.filter(F.col("city_id").isNotNull()).select("city_id").distinct()
-    newest = (landed.filter(F.col("city_id").isNotNull()).groupBy("city_id")
-              .agg(F.max_by(F.struct("payload_id", "run_ts", "payload"), F.struct("run_ts", "payload_id")).alias("d"))
-              .select("city_id", "d.payload_id", "d.run_ts", "d.payload"))
-    responses = requests.join(newest, "city_id", "left")
-    zone = new_work_dir(spark, "fetch_payloads")
-    (responses.withColumn("load_date", F.to_date("run_ts")).write.mode("overwrite")
-     .partitionBy("load_date").json(f"{zone}/weather/raw"))
-    return spark.read.schema("city_id bigint, payload_id bigint, run_ts timestamp_ntz, payload string, "
-                             "load_date date").json(f"{zone}/weather/raw")
+def fetch_payloads(spark: SparkSession, data_dir: str, transport: Transport | None = None,
+                   run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """One document per configured location, requested and landed for a run.
+
+    The locations are the cities that the documents name.  Without a transport to a
+    provider each request is answered with the newest stored document of its city.
+    A request that fails is landed with its error and doesn't stop the others."""
+    stored = pl.landing_rows(_payloads(spark, data_dir)).where("city_id is not null")
+    requests = stored.groupBy("city_id").agg(F.max_by("payload", F.struct("run_ts", "payload_id")).alias("stored"))
+    zone = f"{new_work_dir(spark, 'fetch_payloads')}/weather/raw"
+    # Written at once, so nothing is ever requested again.
+    (fetch_documents(requests, transport or (lambda request: request.stored), strict=False)
+     .withColumn("run_ts", F.lit(run_ts).cast("timestamp_ntz")).withColumn("load_date", F.lit(run_ts.date()))
+     .write.partitionBy("load_date").json(zone))
+    return spark.read.schema("city_id bigint, status string, payload string, run_ts timestamp_ntz, load_date date").json(zone)
 
 
 def daily_run(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS,

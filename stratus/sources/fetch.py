@@ -1,8 +1,8 @@
 """Fetching one provider document per location as a distributed job.
 
 Requests are rows; ``mapInPandas`` spreads them over tasks and calls a
-transport for each.  The transport is injected: an HTTP client in
-production, a file- or table-backed one in tests.  The responses should be
+transport for each.  The transport is injected: an HTTP client for a provider, or
+one that answers from what a request row carries.  The responses should be
 written at once (see ``land_raw_json``) so that recomputing lineage never
 fetches again.
 """
@@ -11,13 +11,15 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
 RESPONSE_SCHEMA = "city_id bigint, status string, payload string"
 
-Transport = Callable[[int], str]
+#: Takes a request row, with its columns as attributes, and returns the document.
+Transport = Callable[[Any], str]
 
 
 class FetchError(RuntimeError):
@@ -26,16 +28,18 @@ class FetchError(RuntimeError):
 
 def fetch_documents(requests: DataFrame, transport: Transport, partitions: int | None = None,
                     strict: bool = True) -> DataFrame:
-    """One response row per request row (``city_id``).
+    """One response row per request row, which has a ``city_id`` and whatever else
+    the transport needs.
 
     In strict mode the first failure fails the job; otherwise failures are
     returned with status ``error`` and the error text as payload."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for city in batch["city_id"].tolist():
+            for request in batch.itertuples(index=False):
+                city = int(request.city_id)
                 try:
-                    body = transport(int(city))
+                    body = transport(request)
                     if not body:
                         raise FetchError(f"empty body for {city}")
                     json.loads(body)
@@ -46,7 +50,6 @@ def fetch_documents(requests: DataFrame, transport: Transport, partitions: int |
                     out.append((city, "error", str(e)))
             yield pd.DataFrame(out, columns=["city_id", "status", "payload"])
 
-    src = requests.select("city_id")
     if partitions:
-        src = src.repartition(partitions)
-    return src.mapInPandas(run, RESPONSE_SCHEMA)
+        requests = requests.repartition(partitions)
+    return requests.mapInPandas(run, RESPONSE_SCHEMA)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratus.contract import LINEAGE_COLUMNS, RAW_COLUMNS, RAW_TYPES
+from stratus.contract import CONTRACT_COLUMNS, RAW_COLUMNS, RAW_TYPES
 from stratus.functions import computed_once
 from stratus.functions.numbers import pin, strict_cast, strict_fits
 
@@ -186,25 +186,20 @@ def header_drift(files: DataFrame) -> DataFrame:
     return f.select("file_id", F.explode(all_).alias("d")).select("file_id", "d.column", "d.status")
 
 
-def lenient_rows(files: DataFrame) -> DataFrame:
-    """Rows of files read leniently: exact header names, lineage and unknown
-    columns dropped, short lines padded with null, lenient null tokens, and
-    numbers pinned as for documents.  Files where a line has more fields than
-    the header are left out (see ``lenient_failures``)."""
-    content_cols = [c for c in RAW_COLUMNS if c not in LINEAGE_COLUMNS]
-    f = with_lines(files).withColumn("_spec", column_spec(False, False, content_cols))
-    f = f.withColumn("ok", ~F.exists("lines", lambda l: F.size(split_fields(l)) > F.size("header")))
-    lines = f.filter("ok").select("file_id", "file_name", "path", "_spec", F.explode("lines").alias("_line"))
+def parse_lenient(files: DataFrame) -> DataFrame:
+    """Files with their lines, and ``ok``: no line has more fields than the header."""
+    f = with_lines(files).withColumn("_spec", column_spec(False, False, CONTRACT_COLUMNS))
+    return f.withColumn("ok", ~F.exists("lines", lambda l: F.size(split_fields(l)) > F.size("header")))
+
+
+def lenient_rows(parsed: DataFrame) -> DataFrame:
+    """Rows of the accepted files of ``parse_lenient``: exact header names, lineage
+    and unknown columns dropped, short lines padded with null, lenient null
+    tokens, and numbers pinned as for documents."""
+    lines = parsed.filter("ok").select("file_id", "file_name", "path", "_spec", F.explode("lines").alias("_line"))
     lines = computed_once(lines, "_fields", split_fields(F.col("_line")))
     types = dict(RAW_TYPES)
     return lines.select(
         "file_id", "file_name", "path",
         *[pin(bound_text(F.col("_fields"), F.col("_spec")[i]["pos"], LENIENT_NULLS), types[c]).alias(c)
-          for i, c in enumerate(content_cols)])
-
-
-def lenient_failures(files: DataFrame) -> DataFrame:
-    """Files the lenient reader refuses: a line with more fields than the header."""
-    f = with_lines(files)
-    return f.filter(F.exists("lines", lambda l: F.size(split_fields(l)) > F.size("header"))) \
-        .select("file_id", "file_name", "path")
+          for i, c in enumerate(CONTRACT_COLUMNS)])

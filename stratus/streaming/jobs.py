@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus import store
-from stratus.contract import FACT_COLUMNS, RAW_COLUMNS
+from stratus.contract import FACT_COLUMNS, RAW_COLUMNS, RAW_TYPES
 from stratus.operators import incremental as inc
 from stratus.operators.rollup import daily_rollup
 from stratus.sources import flatfiles as ff
@@ -51,7 +51,8 @@ def ingest_landed_batch(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.withColumn("file_key", F.sha1(F.concat_ws(
             "|", "path", "etag", F.col("modified_at").cast("string"))))
-        parsed = ff.parse_strict(keyed)
+        once = keyed.groupBy("file_key").agg(F.min("file_id").alias("file_id"))
+        parsed = ff.parse_strict(keyed.join(once.select("file_id"), "file_id", "left_semi"))
         rows = ff.typed_rows(parsed, keep=("path", "file_key"))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("file_key").parquet(f"{out}/raw"))
@@ -66,7 +67,7 @@ def stream_ingest(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
     run_until_done(table_stream(spark, data_dir, "landed_files"), f"{work}/checkpoint",
                    ingest_landed_batch(work))
     if not store.exists(spark, f"{work}/raw"):
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in RAW_COLUMNS + ["path"]))
+        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in [*RAW_TYPES, ("path", "string")]))
     return spark.read.parquet(f"{work}/raw").select(*RAW_COLUMNS, "path")
 
 

@@ -35,10 +35,10 @@ def test_fetch(spark):
     docs = {1: json.dumps({"city": {"id": 1}, "list": [{}]}), 2: "", 3: "{broken"}
     req = spark.createDataFrame([(1,), (2,), (3,)], "city_id long")
     got = {r["city_id"]: r["status"] for r in
-           fetch_documents(req, lambda c: docs[c], partitions=2, strict=False).collect()}
+           fetch_documents(req, lambda request: docs[request.city_id], partitions=2, strict=False).collect()}
     assert got == {1: "ok", 2: "error", 3: "error"}
     with pytest.raises(Exception):
-        fetch_documents(req, lambda c: docs[c]).collect()
+        fetch_documents(req, lambda request: docs[request.city_id]).collect()
     assert issubclass(FetchError, RuntimeError)
 
 

@@ -1,7 +1,6 @@
 """Whole-run jobs checked against the pieces they are made of."""
 
 from stratus.plans import jobs
-from stratus.session import read_table
 from tests.conftest import data_dir
 
 
@@ -19,15 +18,12 @@ def test_gates_agree_with_their_checks(spark):
 
 def test_fetch_answers_every_location_with_its_newest_document(spark):
     d = data_dir("sf0.01")
-    got = jobs.fetch_payloads(spark, d)
-    docs = read_table(spark, d, "forecast_payloads").collect()
-    landed = {r["payload_id"]: r for r in jobs.land_raw_json(spark, d).collect()}
     newest = {}
-    for r in docs:
-        city = landed[r["payload_id"]]["city_id"]
-        if city is not None and (city not in newest or (r["loaded_at"], r["payload_id"]) > newest[city]):
-            newest[city] = (r["loaded_at"], r["payload_id"])
-    assert {r["city_id"]: r["payload_id"] for r in got.collect()} == {c: v[1] for c, v in newest.items()}
+    for r in sorted(jobs.land_raw_json(spark, d).collect(), key=lambda r: (r.run_ts, r.payload_id)):
+        if r.city_id is not None:
+            newest[r.city_id] = r.payload
+    got = jobs.fetch_payloads(spark, d).collect()
+    assert {r.city_id: r.payload for r in got} == newest and {r.status for r in got} == {"ok"} and len(got) == len(newest)
 
 
 def test_daily_run_reports_every_step(spark):
