@@ -535,16 +535,15 @@ def load_directory(spark: SparkSession, data_dir: str, load_ts: dt.datetime = RU
 
 
 def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed output files loaded day by day into a catalog table, created on first
-    use, which itself tells what it holds: one run per landed date, in order."""
+    """The landed output files loaded into a catalog table, created on first use, which
+    itself tells what it holds; each row has the landed date of the daily run that loaded it."""
     work = new_work_dir(spark, "append_table")
     table = f"stratus.flat_forecast_{work.rsplit('/', 1)[-1]}"
     landed = ff.current_files(_landed(spark, data_dir))
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS stratus LOCATION '{work}/schema'")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ing.RAW_SCHEMA}) USING parquet LOCATION '{work}/table'")
-    for day in sorted(r[0] for r in landed.select("load_date").distinct().collect()):  # bounded by the calendar
-        ing.append_new_files(spark, landed.where(F.col("load_date") <= F.lit(day)), table,
-                             dt.datetime.combine(day, dt.time()), f"{work}/report/load_date={day}")
+    days = [r[0] for r in landed.select("load_date").distinct().collect()]  # bounded by the calendar
+    ing.append_new_files(spark, landed, table, days, f"{work}/report")
     return spark.table(table)
 
 

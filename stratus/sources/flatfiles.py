@@ -1,7 +1,7 @@
 """Landed flat CSV files: current versions, parsing, validation and reading.
 
-Each landed file is one row holding its whole text.  Parsing and validation
-run within that row with higher-order functions, so deciding whether a file
+Each landed file is one row holding its whole text.  It is split into fields once, and
+validated within that row with higher-order functions, so deciding whether a file
 is accepted needs no shuffle; only accepted files are exploded into lines.
 Fields split on commas outside double quotes; a quoted field loses its quotes
 and doubled quotes inside it become one.
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from stratus.contract import CONTRACT_COLUMNS, RAW_COLUMNS, RAW_TYPES
 from stratus.functions import computed_once
 from stratus.functions.numbers import pin, strict_cast, strict_fits
+from stratus.session import new_work_dir
+from stratus.store import write_parquet
 
 # Null tokens of the strict loaders (every column) and of the lenient one.
 STRICT_NULLS = ["", "NA", "-999"]
@@ -27,12 +29,15 @@ _SPLIT = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
 def current_files(landed: DataFrame) -> DataFrame:
     """Landed files that are not overwritten: per path, the latest
-    modified_at, then the greatest file_id.  The choice aggregates only narrow
-    columns; file contents are not shuffled to make it."""
-    winners = (landed.groupBy("path")
-               .agg(F.max(F.struct("modified_at", "file_id")).alias("w"))
-               .select(F.col("w.file_id").alias("file_id")))
-    return landed.join(winners, "file_id", "left_semi")
+    modified_at, then the greatest file_id.  The few overwritten ones are found from
+    narrow columns and written first, so Spark knows the size of that list and can
+    spare the file contents a shuffle."""
+    versions = landed.select("path", "file_id", F.struct("modified_at", "file_id").alias("version"))
+    latest = (versions.groupBy("path").agg(F.max("version").alias("latest"), F.count("*").alias("n"))
+              .where("n > 1").select("path", "latest"))
+    old = versions.join(latest, "path").where("version < latest").select("path", "file_id")
+    listed = write_parquet(old, f"{new_work_dir(landed.sparkSession, 'overwritten_files')}/ids")
+    return landed.join(listed, ["path", "file_id"], "left_anti").select(landed.columns)
 
 
 def unquote(f: Column) -> Column:
@@ -85,59 +90,55 @@ def fits(v: Column, type_name: Column) -> Column:
     numbers must be plain decimals, long ones within 64 bits, times
     yyyy-MM-dd HH:mm:ss[.ffffff]."""
     in_range = F.coalesce(v.try_cast("decimal(38,10)").between(F.lit(-(1 << 63)), F.lit((1 << 63) - 1)), F.lit(False))
-    return (F.when(type_name == "bigint", strict_fits(v, "double") & in_range)
+    short = v.rlike(r"^[+-]?\d{1,18}(\.\d*)?$")  # surely in range, and much cheaper to tell
+    return (F.when(type_name == "bigint", short | (strict_fits(v, "double") & in_range))
             .when(type_name == "double", strict_fits(v, "double"))
             .when(type_name == "timestamp_ntz", strict_fits(v, "timestamp_ntz"))
             .otherwise(F.lit(True)))
 
 
+def with_fields(files: DataFrame) -> DataFrame:
+    """Add ``header`` and ``lines``, each line as its fields; the file's text is dropped."""
+    return computed_once(with_lines(files).drop("content"), "lines", F.transform("lines", split_fields))
+
+
 def parse_strict(files: DataFrame, by_position: bool = False, ignore_case: bool = True,
                  tokens: Sequence[str] = STRICT_NULLS) -> DataFrame:
     """Add per-file ``problems`` (line, column, value, reason) and ``ok``.
 
     By name, a line must have as many fields as the header; by position, as
     many as the raw table has columns.  Values must fit the raw types."""
-    f = with_lines(files).withColumn("_spec", column_spec(by_position, ignore_case))
+    f = with_fields(files)
+    f = computed_once(f, "_spec", column_spec(by_position, ignore_case))
     expected = F.lit(len(RAW_COLUMNS)) if by_position else F.size("header")
-    f = computed_once(f, "_fields", F.transform("lines", split_fields))
 
-    def per_line(fs: Column, i: Column) -> Column:
-        line_no = (i + 2).cast("long")
-        count_error = F.array(F.struct(line_no.alias("line"), F.lit(None).cast("string").alias("column"),
-                                       F.lit(None).cast("string").alias("value"), F.lit("field_count").alias("reason")))
+    def per_line(fields: Column, i: Column) -> Column:
+        def problem(column: Column, value: Column, reason: str) -> Column:
+            return F.struct((i + 2).cast("long").alias("line"), column.alias("column"), value.alias("value"),
+                            F.lit(reason).alias("reason"))
 
-        def value(s: Column) -> Column:
-            return bound_text(fs, s["pos"], tokens)
+        cells = F.transform("_spec", lambda s: F.struct(
+            s["name"].alias("name"), s["type"].alias("type"), bound_text(fields, s["pos"], tokens).alias("value")))
+        unfit = F.filter(cells, lambda c: c["value"].isNotNull() & ~fits(c["value"], c["type"]))
+        none = F.lit(None).cast("string")
+        return (F.when(F.size(fields) != expected, F.array(problem(none, none, "field_count")))
+                .otherwise(F.transform(unfit, lambda c: problem(c["name"], c["value"], "bad_type"))))
 
-        def unfit(s: Column) -> Column:
-            v = value(s)
-            return v.isNotNull() & ~fits(v, s["type"])
+    f = computed_once(f, "problems", F.flatten(F.transform("lines", per_line)))
+    return f.withColumn("ok", F.size("problems") == 0)
 
-        # Most lines are clean: a short-circuiting test first, and problem
-        # rows are built only for lines that fail it.
-        typed = F.when(F.exists("_spec", unfit), F.transform(F.filter("_spec", unfit), lambda s: F.struct(
-            line_no.alias("line"), s["name"].alias("column"), value(s).alias("value"),
-            F.lit("bad_type").alias("reason")))).otherwise(F.array().cast(
-                "array<struct<line:bigint,column:string,value:string,reason:string>>"))
-        return F.when(F.size(fs) != expected, count_error).otherwise(typed)
 
-    problems = F.flatten(F.transform("_fields", per_line))
-    f = computed_once(f, "problems", problems)
-    return f.withColumn("ok", F.size("problems") == 0).drop("_fields")
+def _bound_lines(parsed: DataFrame, tokens: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """The lines of accepted files, with ``_values``: the text of each column of the file's spec."""
+    lines = parsed.filter("ok").select(*keep, "_spec", F.explode("lines").alias("_fields"))
+    return computed_once(lines, "_values", F.transform("_spec", lambda s: bound_text(F.col("_fields"), s["pos"], tokens)))
 
 
 def typed_rows(parsed: DataFrame, tokens: Sequence[str] = STRICT_NULLS,
                keep: Sequence[str] = ("path",)) -> DataFrame:
     """Explode accepted files into typed raw rows plus ``keep`` columns."""
-    types = dict(RAW_TYPES)
-    lines = (parsed.filter("ok")
-             .select(*keep, "_spec", F.explode("lines").alias("_line"))
-             )
-    lines = computed_once(lines, "_fields", split_fields(F.col("_line")))
-    return lines.select(
-        *[strict_cast(bound_text(F.col("_fields"), F.col("_spec")[i]["pos"], tokens), types[c]).alias(c)
-          for i, c in enumerate(RAW_COLUMNS)],
-        *keep)
+    return _bound_lines(parsed, tokens, keep).select(
+        *[strict_cast(F.get("_values", F.lit(i)), t).alias(c) for i, (c, t) in enumerate(RAW_TYPES)], *keep)
 
 
 def read_by_name(files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -188,18 +189,14 @@ def header_drift(files: DataFrame) -> DataFrame:
 
 def parse_lenient(files: DataFrame) -> DataFrame:
     """Files with their lines, and ``ok``: no line has more fields than the header."""
-    f = with_lines(files).withColumn("_spec", column_spec(False, False, CONTRACT_COLUMNS))
-    return f.withColumn("ok", ~F.exists("lines", lambda l: F.size(split_fields(l)) > F.size("header")))
+    f = computed_once(with_fields(files), "_spec", column_spec(False, False, CONTRACT_COLUMNS))
+    return f.withColumn("ok", ~F.exists("lines", lambda fields: F.size(fields) > F.size("header")))
 
 
-def lenient_rows(parsed: DataFrame) -> DataFrame:
-    """Rows of the accepted files of ``parse_lenient``: exact header names, lineage
-    and unknown columns dropped, short lines padded with null, lenient null
-    tokens, and numbers pinned as for documents."""
-    lines = parsed.filter("ok").select("file_id", "file_name", "path", "_spec", F.explode("lines").alias("_line"))
-    lines = computed_once(lines, "_fields", split_fields(F.col("_line")))
+def lenient_rows(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Rows of the accepted files of ``parse_lenient`` plus ``keep`` columns: exact header
+    names, lineage and unknown columns dropped, short lines padded with null, lenient
+    null tokens, and numbers pinned as for documents."""
     types = dict(RAW_TYPES)
-    return lines.select(
-        "file_id", "file_name", "path",
-        *[pin(bound_text(F.col("_fields"), F.col("_spec")[i]["pos"], LENIENT_NULLS), types[c]).alias(c)
-          for i, c in enumerate(CONTRACT_COLUMNS)])
+    return _bound_lines(parsed, LENIENT_NULLS, keep).select(
+        *keep, *[pin(F.get("_values", F.lit(i)), types[c]).alias(c) for i, c in enumerate(CONTRACT_COLUMNS)])

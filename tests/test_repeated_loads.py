@@ -69,3 +69,18 @@ def test_a_table_remembers_its_files(spark, scratch_dir):
     table = jobs.append_table(spark, scratch_dir)
     assert sorted((r.dt, r.source_file_name, r.ingested_at.day) for r in table.collect()) == [
         (1, name(1), 2), (2, name(1), 2), (9, name(4), 3)]
+
+
+def test_later_runs_skip_what_a_table_holds_and_report_every_file(spark, scratch_dir):
+    table = f"remembered_{scratch_dir.rsplit('-', 1)[-1].lower()}"
+    spark.sql(f"CREATE TABLE {table} ({ing.RAW_SCHEMA}) USING parquet LOCATION '{scratch_dir}/table'")
+    files = landed(spark, (1, 1, "a", name(1), GOOD), (2, 2, "a", name(2), LONG), (3, 2, "b", name(1), GOOD))
+
+    def run(*days):
+        report = f"{scratch_dir}/{days[-1]}"
+        ing.append_new_files(spark, files, table, [dt.date(2026, 10, day) for day in days], report)
+        return sorted((r.run.day, r.file_id, r.status) for r in spark.read.parquet(report).collect())
+
+    assert run(1, 2) == [(1, 1, "loaded"), (2, 1, "skipped"), (2, 2, "failed"), (2, 3, "skipped")]
+    assert run(3) == [(3, 1, "skipped"), (3, 2, "failed"), (3, 3, "skipped")]
+    assert spark.table(table).count() == 2
