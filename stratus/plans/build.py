@@ -83,6 +83,10 @@ class ForecastModels:
     def current(self) -> DataFrame:
         return m.current_conditions(self.enriched, self.as_of)
 
+    def use_stored(self, name: str, stored: DataFrame) -> None:
+        """Let models built from ``name`` read this stored version of it."""
+        setattr(self, MODEL_ATTRIBUTES[name], stored)
+
     def by_name(self) -> "LazyModels":
         """The models by name, each built only when first asked for."""
         return LazyModels(self)

@@ -578,12 +578,23 @@ def run_gates(spark: SparkSession, data_dir: str, current_run_id: str | None = N
     return pipe.gates(int(loaded), volume, fresh)
 
 
-def gated_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every model built, audited and published layer by layer."""
-    models = ForecastModels(spark, data_dir, materialize=True)
+def _build_and_publish(spark: SparkSession, models: ForecastModels, root: str, go_on: bool,
+                       snapshot_at: dt.datetime | None = None) -> DataFrame:
+    """Build all models under audit.  To ``go_on`` is to start from the fact and the
+    city history published last below ``root``, where there are any."""
     history = models.table("city_history")
-    at = default_snapshot_at(models.raw, history)
-    return pipe.gated_build(spark, models, f"{warehouse_root(spark, data_dir)}/published", history, at)
+    if go_on:
+        models.published = pipe.last_published(spark, root, "forecast_fact_incremental", models.published)
+        history = pipe.last_published(spark, root, "city_history_snapshot", history)
+    return pipe.gated_build(spark, models, root, history, snapshot_at or default_snapshot_at(models.raw, history))
+
+
+def gated_build(spark: SparkSession, data_dir: str, published_root: str | None = None) -> DataFrame:
+    """Every model built, audited and published layer by layer.
+
+    With ``published_root`` the build goes on from what earlier builds published there."""
+    root = published_root or f"{warehouse_root(spark, data_dir)}/published"
+    return _build_and_publish(spark, ForecastModels(spark, data_dir), root, published_root is not None)
 
 
 def published_fact_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -623,9 +634,10 @@ def fetch_payloads(spark: SparkSession, data_dir: str, transport: Transport | No
 
 
 def daily_run(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS,
-              dag_run_id: str = RUN_ID) -> DataFrame:
+              dag_run_id: str = RUN_ID, published_root: str | None = None) -> DataFrame:
     """The whole run: ingest documents, load the day's partition, gate, then
-    build and publish every model under audit.  Returns one row per step; a
+    build and publish every model under audit, going on from what earlier runs published
+    below ``published_root`` if it is given.  Returns one row per step; a
     failing gate raises ``GateFailed`` once the steps are written."""
     prepare(spark)
     rs = _fresh_store(spark, data_dir, "daily_run")
@@ -641,11 +653,10 @@ def daily_run(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS,
              ("load", "rows", int(n_loaded), "pass" if n_loaded else "fail")]
     steps += [("gate", g["gate"], g["value"], g["status"]) for g in gate_rows]
     if all(g["status"] != "fail" for g in gate_rows):
-        raw_path = store.write_parquet(raw, f"{rs.root}/raw_snapshot")
-        models = ForecastModels(spark, data_dir, materialize=True)
-        models.raw = raw_path
-        history = models.table("city_history")
-        built = pipe.gated_build(spark, models, f"{rs.root}/published", history, run_ts).collect()
+        models = ForecastModels(spark, data_dir)
+        models.raw = raw
+        built = _build_and_publish(spark, models, published_root or f"{rs.root}/published", published_root is not None,
+                                   run_ts).collect()
         steps += [("build", b["model"], b["error_failures"], b["status"]) for b in built]
     else:
         steps.append(("build", "all", None, "skipped"))

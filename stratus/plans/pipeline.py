@@ -76,6 +76,8 @@ def gated_build(spark: SparkSession, models: ForecastModels, root: str, history:
             rows.append((name, "failed", 1))
             continue
         candidates[name] = back
+        if name != "city_history_snapshot":  # nothing is built from the history
+            models.use_stored(name, back)
         own = 0
         if name in audit.NOT_NULL:
             view = {**candidates}
@@ -91,5 +93,11 @@ def gated_build(spark: SparkSession, models: ForecastModels, root: str, history:
     return spark.createDataFrame(rows, "model string, status string, error_failures bigint")
 
 
+def last_published(spark: SparkSession, root: str, name: str, otherwise: DataFrame) -> DataFrame:
+    """The current version of a model below ``root``; ``otherwise`` if none was published."""
+    stored = store.read_current(spark, root, name)
+    return otherwise if stored is None else stored
+
+
 def volume_and_freshness(raw: DataFrame, current_run_id: str, as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
     return mon.volume_anomaly(raw, current_run_id), mon.source_freshness(raw, as_of)
