@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus import store
-from stratus.contract import FACT_COLUMNS, RAW_COLUMNS, RAW_TYPES
+from stratus.contract import DAILY_COLUMNS, FACT_COLUMNS, RAW_COLUMNS, RAW_TYPES
 from stratus.operators import incremental as inc
+from stratus.operators.merge import among
 from stratus.operators.rollup import daily_rollup
 from stratus.sources import flatfiles as ff
 from stratus.sources import payloads as pl
@@ -103,14 +104,22 @@ def upsert_batch(state: str, daily: str | None = None):
                         .select(F.to_date("local_dt")).distinct().collect()}
         before = days() if daily else set()
         inc.apply_new_rows(state, batch)
-        dates = [day for day in before | days() if day is not None] if daily else []
+        dates = list(before | days()) if daily else []
         if dates:
-            winners = inc.read_state(state, batch.sparkSession).filter(F.to_date("local_dt").isin(dates))
-            (daily_rollup(winners).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            winners = (inc.read_state(state, batch.sparkSession).withColumn("_day", F.to_date("local_dt"))
+                       .filter(among("_day", dates)).drop("_day"))
+            # A row without values per date, so a date that lost all its slots is overwritten too.
+            marks = batch.sparkSession.createDataFrame([(day,) for day in dates], "forecast_date date")
+            (daily_rollup(winners).unionByName(marks, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("forecast_date").parquet(daily))
     return write
 
 
+def read_daily(spark: SparkSession, path: str) -> DataFrame:
+    """The daily rows that ``upsert_batch`` keeps, without its marks."""
+    return spark.read.parquet(path).where("forecast_periods is not null").select(*DAILY_COLUMNS)
+
+
 def stream_upsert(spark: SparkSession, data_dir: str, work: str, files_per_batch: int | None = None) -> DataFrame:
     state = f"{work}/target"
     run_until_done(table_stream(spark, data_dir, "forecast_raw", files_per_batch), f"{work}/checkpoint",
@@ -122,8 +131,7 @@ def stream_daily_rollup(spark: SparkSession, data_dir: str, work: str) -> DataFr
     state, daily = f"{work}/target", f"{work}/daily"
     run_until_done(table_stream(spark, data_dir, "forecast_raw"), f"{work}/checkpoint",
                    upsert_batch(state, daily))
-    from stratus.contract import DAILY_COLUMNS
-    return spark.read.parquet(daily).select(*DAILY_COLUMNS)
+    return read_daily(spark, daily)
 
 
 # ---- run volumes -----------------------------------------------------------------

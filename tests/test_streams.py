@@ -1,11 +1,14 @@
 """Streams over many small batches equal the batch results, and a restart
 on the same checkpoint adds nothing."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
-from stratus.contract import DAILY_COLUMNS, FACT_COLUMNS
+from stratus.contract import DAILY_COLUMNS, FACT_COLUMNS, RAW_COLUMNS
 from stratus.operators.rollup import daily_rollup
 from stratus.plans import models as m
+from stratus.plans.ingest import RAW_SCHEMA
 from stratus.session import read_table
 from stratus.streaming import jobs as streams
 from tests.conftest import data_dir
@@ -55,3 +58,13 @@ def test_transform_stream_equals_batch(spark, scratch_dir):
     split_copy(spark, src, scratch_dir, "forecast_payloads", parts=5)
     out = streams.stream_transform_payloads(spark, scratch_dir, f"{scratch_dir}/work")
     assert canon(out.collect()) == canon(pl.transform_payloads(read_table(spark, src, "forecast_payloads")).collect())
+
+
+def test_a_date_that_lost_its_only_slot_has_no_daily_row(spark, scratch_dir):
+    batch = streams.upsert_batch(f"{scratch_dir}/state", f"{scratch_dir}/daily")
+    for number, slot in enumerate(["2026-10-01 12:00:00", "2026-10-03 12:00:00"]):  # the newer revision moves the slot
+        known = {"dt": 1790856000, "city_id": 5, "city_name": "Ulm", "city_country": "DE", "dt_txt": slot,
+                 "source_file_name": f"{number}.csv", "ingested_at": dt.datetime(2026, 9, 30, number)}
+        batch(spark.createDataFrame([tuple(known.get(c) for c in RAW_COLUMNS)], RAW_SCHEMA), number)
+        assert [(str(r.forecast_date), r.forecast_periods) for r in streams.read_daily(spark, f"{scratch_dir}/daily").collect()] == [
+            (slot[:10], 1)]
