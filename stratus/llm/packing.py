@@ -12,6 +12,7 @@ import base64
 import os
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,10 @@ from pyspark.sql import DataFrame
 
 SEQUENCE_TOKENS, END_TOKEN = 2048, 1
 SHARD_TOKENS, SHARD_DOCUMENTS = 1 << 22, 4096
-QUERY_TERMS = 8
+VOCABULARY = 1 << 16
 _K1, _B = 1.2, 0.75
+#: A token is multiplied densely if at least one pair of documents in so many shares it.
+_DENSE, _AT_ONCE, _PAIRS_AT_ONCE = 1024, 1024, 1 << 20
 
 #: How the vocabulary's tokenizer splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,36 +37,80 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class Index:
-    """BM25 over the tokens of one shard."""
-
-    def __init__(self, texts: list[np.ndarray]):
-        sizes = np.array([len(ids) for ids in texts])
-        owner = np.repeat(np.arange(len(texts), dtype=np.int64), sizes)
-        pairs, counts = np.unique(np.concatenate(texts).astype(np.int64) << 32 | owner, return_counts=True)
-        terms, self.owner = pairs >> 32, pairs & 0xFFFFFFFF
-        self.terms, self.first = np.unique(terms, return_index=True)
-        self.last = np.r_[self.first[1:], len(terms)]
-        found = self.last - self.first
-        self.idf = np.log1p((len(texts) - found + 0.5) / (found + 0.5))
-        length = _K1 * (1 - _B + _B * sizes / max(1.0, sizes.mean()))
-        self.weight = np.repeat(self.idf, found) * counts * (_K1 + 1) / (counts + length[self.owner])
-        # The terms of a document that say most about it, each found elsewhere too.
-        shared = np.flatnonzero(np.repeat(found, found) > 1)
-        order = shared[np.lexsort((-self.weight[shared], self.owner[shared]))]
-        starts = np.searchsorted(self.owner[order], np.arange(len(texts) + 1))
-        term = np.repeat(np.arange(len(self.terms)), found)[order]
-        self.query = [term[a:min(b, a + QUERY_TERMS)] for a, b in zip(starts[:-1], starts[1:])]
-
-    def neighbours(self, seed: int) -> np.ndarray:
-        """Documents that share a telling term with the seed, best first."""
-        spans = [slice(self.first[t], self.last[t]) for t in self.query[seed]]
-        if not spans:
-            return np.zeros(0, np.int64)
-        owner = np.concatenate([self.owner[s] for s in spans])
-        found, place = np.unique(owner, return_inverse=True)
-        score = np.bincount(place, np.concatenate([self.weight[s] for s in spans]))
-        return found[np.lexsort((found, -score))]
+class Postings(NamedTuple):
+    """The distinct tokens of some documents, sorted by token, with their BM25 weights."""
+    documents: int
+    term: np.ndarray
+    owner: np.ndarray
+    weight: np.ndarray
+
+
+class Statistics(NamedTuple):
+    """What BM25 has to know of a collection: its size, mean length, and how many
+    documents have each token."""
+    documents: int
+    mean: float
+    found: np.ndarray
+
+
+def statistics(texts: list[np.ndarray]) -> Statistics:
+    """The statistics of a collection that is at hand."""
+    found = np.zeros(VOCABULARY, np.int64)
+    for ids in texts:
+        found[np.unique(ids)] += 1
+    return Statistics(len(texts), sum(map(len, texts)) / max(1, len(texts)), found)
+
+
+def postings(texts: list[np.ndarray], known: Statistics) -> Postings:
+    """Every distinct token of every text, weighted by the statistics of its collection."""
+    sizes = np.array([len(ids) for ids in texts])
+    owner = np.repeat(np.arange(len(texts), dtype=np.int64), sizes)
+    pairs, counts = np.unique(np.concatenate(texts).astype(np.int64) << 32 | owner, return_counts=True)
+    term, owner = pairs >> 32, pairs & 0xFFFFFFFF
+    idf = np.log1p((known.documents - known.found + 0.5) / (known.found + 0.5))
+    length = _K1 * (1 - _B + _B * sizes / known.mean)
+    weight = idf[term] * counts * (_K1 + 1) / (counts + length[owner])
+    return Postings(len(texts), term.astype(np.uint16), owner.astype(np.uint16), weight.astype(np.float32))
+
+
+def scores(queries: Postings, found: Postings) -> np.ndarray:
+    """The BM25 score of each found document (column) for each query (row), over
+    all tokens that they share.
+
+    Frequent tokens are multiplied as dense matrices; for the others, the pairs of
+    documents that share them are listed.
+    """
+    total = np.zeros((queries.documents, found.documents), np.float32)
+    sides = [np.unique(side.term, return_index=True, return_counts=True) for side in (queries, found)]
+    _, left, right = np.intersect1d(sides[0][0], sides[1][0], assume_unique=True, return_indices=True)
+    (a, a_count), (b, b_count) = ([x[at] for x in side[1:]] for side, at in zip(sides, (left, right)))
+    pairs = a_count * b_count
+    dense = pairs * _DENSE >= total.size
+
+    def table(side: Postings, first: np.ndarray, count: np.ndarray, weight: np.ndarray | None) -> np.ndarray:
+        at = _ranges(first, count)
+        values = np.zeros((side.documents, len(first)), np.float32)
+        values[side.owner[at], np.repeat(np.arange(len(first)), count)] = 1 if weight is None else weight[at]
+        return values
+
+    frequent = np.flatnonzero(dense)
+    for some in np.split(frequent, range(_AT_ONCE, len(frequent), _AT_ONCE)):
+        total += (table(queries, a[some], a_count[some], None)
+                  @ table(found, b[some], b_count[some], found.weight).T)
+    rare = np.flatnonzero(~dense)
+    ends = np.cumsum(pairs[rare]) // _PAIRS_AT_ONCE
+    for some in np.split(rare, np.flatnonzero(np.diff(ends)) + 1):
+        # Each posting of a query meets all postings of the same token.
+        one = np.repeat(_ranges(a[some], a_count[some]), np.repeat(b_count[some], a_count[some]))
+        other = _ranges(np.repeat(b[some], a_count[some]), np.repeat(b_count[some], a_count[some]))
+        np.add.at(total.reshape(-1), queries.owner[one].astype(np.int64) * found.documents + found.owner[other],
+                  found.weight[other])
+    return total
+
+
+def _ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """first, first + 1, ... of each range, ``count`` numbers long, one after another."""
+    return np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
 
 
 def pack_shard(texts: list[np.ndarray], room: int = SEQUENCE_TOKENS) -> Iterator[tuple[int, int, int, int, int]]:
@@ -73,7 +120,8 @@ def pack_shard(texts: list[np.ndarray], room: int = SEQUENCE_TOKENS) -> Iterator
     cut, or else by the first unused one, and filled with its unused neighbours,
     then with the next unused texts.
     """
-    index, used, following = Index(texts), np.zeros(len(texts), bool), 0
+    own = postings(texts, statistics(texts))
+    near, used, following = scores(own, own), np.zeros(len(texts), bool), 0
     sequence = offset = 0
     waiting: list[int] = []
     for _ in texts:
@@ -94,8 +142,8 @@ def pack_shard(texts: list[np.ndarray], room: int = SEQUENCE_TOKENS) -> Iterator
             if offset == room:
                 sequence, offset, opens = sequence + 1, 0, True
         if opens and offset:  # this text is the seed of the open sequence
-            near = index.neighbours(text)
-            waiting = near[~used[near]][::-1].tolist()
+            unused = np.flatnonzero(~used & (near[text] > 0))
+            waiting = unused[np.argsort(-near[text, unused], kind="stable")][::-1].tolist()
 
 
 def pack_documents(documents: DataFrame, vocabulary: str | None = None, room: int = SEQUENCE_TOKENS) -> DataFrame:

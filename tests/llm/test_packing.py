@@ -4,7 +4,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from stratus.llm.packing import pack_documents, pack_shard
+from stratus.llm.packing import pack_documents, pack_shard, postings, scores, statistics
 from tests.llm.conftest import noise
 
 
@@ -42,5 +42,25 @@ def test_similar_documents_share_a_sequence(rng):
     assert same >= 0.6 * (len(texts) - len(beside))
 
 
+def test_scores_count_every_shared_token(rng):
+    texts = [np.array([rng.randrange(int(rng.choice([5, 60, 3000]))) for _ in range(rng.choice([1, 40, 300]))], np.uint16)
+             for _ in range(90)]
+    own = postings(texts, statistics(texts))
+    found, mean = [set(t.tolist()) for t in texts], np.mean([len(t) for t in texts])
+    idf = {t: np.log1p((90 - n + 0.5) / (n + 0.5)) for t in set().union(*found) for n in [sum(t in f for f in found)]}
+    count = [dict(zip(*map(np.ndarray.tolist, np.unique(t, return_counts=True)))) for t in texts]
+    expected = [[sum(idf[t] * c[t] * 2.2 / (c[t] + 1.2 * (0.25 + 0.75 * len(text) / mean)) for t in query & c.keys())
+                 for text, c in zip(texts, count)] for query in found]
+    np.testing.assert_allclose(scores(own, own), expected, rtol=1e-4)
+
+
+def test_many_weak_tokens_outweigh_few_strong_ones():
+    # The seed shares its 8 rarest tokens with one text and 100 more frequent ones with another.
+    rare, common = np.arange(8), np.arange(100, 200)
+    texts = [np.r_[rare, common], np.r_[rare, 300:400], common, *[np.r_[common[k::4], 500 + k] for k in range(4)]]
+    pieces = list(pack_shard([t.astype(np.uint16) for t in texts], room=208))
+    assert [text for text, *_ in pieces][:2] == [0, 2]
+
+
 def test_empty_table(frame):
     assert pack_documents(frame([])).count() == 0
