@@ -1,8 +1,11 @@
 """Pack documents into training sequences beside lexically similar ones.
 
-Documents are tokenized and packed where they are read: a task gathers a shard
-of bounded size, indexes its tokens, and fills each sequence with a seed document
-and its best BM25 matches that are still unused.  A document that doesn't fit is
+Each document is compared with all others and put beside its best BM25 match,
+wherever that was read: documents lie in blocks of bounded size, and every block
+meets every other one.  So the work grows with the square of the number of documents.
+
+Documents in that order are packed in shards: a sequence gets a seed document and its
+best matches in the shard that are still unused.  A document that doesn't fit is
 cut, and its rest opens the next sequence, so only the last sequence of a shard is padded.
 """
 
@@ -17,14 +20,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from stratus.llm.components import connected_components
+from stratus.session import new_work_dir
+from stratus.store import write_parquet
 
 SEQUENCE_TOKENS, END_TOKEN = 2048, 1
 SHARD_TOKENS, SHARD_DOCUMENTS = 1 << 22, 4096
+#: Of the search for matches, where tasks hold two blocks and all their scores.
+BLOCK_TOKENS, BLOCK_DOCUMENTS = 1 << 22, 2048
 VOCABULARY = 1 << 16
 _K1, _B = 1.2, 0.75
 #: A token is multiplied densely if at least one pair of documents in so many shares it.
-_DENSE, _AT_ONCE, _PAIRS_AT_ONCE = 1024, 1024, 1 << 20
+_DENSE, _AT_ONCE, _PAIRS_AT_ONCE = 1024, 512, 1 << 18
 
 #: How the vocabulary's tokenizer splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -113,14 +123,16 @@ def _ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
     return np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
 
 
-def pack_shard(texts: list[np.ndarray], room: int = SEQUENCE_TOKENS) -> Iterator[tuple[int, int, int, int, int]]:
+def pack_shard(texts: list[np.ndarray], room: int = SEQUENCE_TOKENS,
+               known: Statistics | None = None) -> Iterator[tuple[int, int, int, int, int]]:
     """Pieces (text, start, length, sequence, offset) that hold each token once.
 
     All sequences but the last are full.  Each is begun by the rest of a text that was
     cut, or else by the first unused one, and filled with its unused neighbours,
-    then with the next unused texts.
+    then with the next unused texts.  ``known`` describes the collection that
+    the texts are from, by default themselves.
     """
-    own = postings(texts, statistics(texts))
+    own = postings(texts, known or statistics(texts))
     near, used, following = scores(own, own), np.zeros(len(texts), bool), 0
     sequence = offset = 0
     waiting: list[int] = []
@@ -146,6 +158,120 @@ def pack_shard(texts: list[np.ndarray], room: int = SEQUENCE_TOKENS) -> Iterator
             waiting = unused[np.argsort(-near[text, unused], kind="stable")][::-1].tolist()
 
 
+def _shards(batches: Iterator[pa.RecordBatch], name: str, most_tokens: int = SHARD_TOKENS,
+            most: int = SHARD_DOCUMENTS) -> Iterator[tuple[list[int | None], list[np.ndarray]]]:
+    """The column ``name`` and the tokens of the rows, in shards of bounded size."""
+    keys: list[int | None] = []
+    texts: list[np.ndarray] = []
+    tokens = 0
+    for batch in batches:
+        for key, ids in zip(batch[name], batch["ids"]):
+            keys.append(key.as_py())
+            texts.append(np.frombuffer(ids.as_py(), np.uint16))
+            tokens += len(texts[-1])
+            if tokens >= most_tokens or len(texts) >= most:
+                yield keys, texts
+                keys, texts, tokens = [], [], 0
+    if texts:
+        yield keys, texts
+
+
+def tokenize(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """doc_id, a key of its own and the token ids, as 16-bit numbers, of every row."""
+    import tiktoken
+
+    ranks = read_ranks(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    shared = documents.sparkSession.sparkContext.broadcast(ranks)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens=SPECIAL)
+        key = TaskContext.get().partitionId() << 40
+        for batch in batches:
+            ids = [np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_TOKEN)
+                   .astype(np.uint16).tobytes() for text in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), pa.array(range(key, key + len(ids)), pa.int64()),
+                                              pa.array(ids, pa.binary())], ["doc_id", "key", "ids"])
+            key += len(ids)
+
+    return documents.select("doc_id", "text").mapInArrow(work, "doc_id long, key long, ids binary")
+
+
+def collection_statistics(tokens: DataFrame) -> Statistics:
+    """The statistics of a tokenized table; their size is that of the vocabulary."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(VOCABULARY + 2, np.int64)
+        for batch in batches:
+            for ids in batch["ids"]:
+                own = np.frombuffer(ids.as_py(), np.uint16)
+                sums[np.unique(own)] += 1
+                sums[VOCABULARY:] += 1, len(own)
+        some = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(sums[some])], ["term", "n"])
+
+    sums = np.zeros(VOCABULARY + 2, np.int64)
+    for term, n in tokens.select("ids").mapInArrow(work, "term long, n long").groupBy("term").agg(F.sum("n")).collect():
+        sums[term] = n
+    count, size = sums[VOCABULARY:].tolist()
+    return Statistics(count, size / max(1, count), sums[:VOCABULARY])
+
+
+def best_matches(tokens: DataFrame, known: Statistics) -> DataFrame:
+    """key, match and score: for each document the one of all others that BM25
+    puts first, with all its tokens as the query.  Of equals the least key counts."""
+    spark = tokens.sparkSession
+    shared = spark.sparkContext.broadcast(known)
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, texts in _shards(batches, "key", BLOCK_TOKENS, BLOCK_DOCUMENTS):
+            own = postings(texts, shared.value)
+            parts = [np.array(keys, np.int64), own.term, own.owner, own.weight]
+            yield pa.RecordBatch.from_arrays([pa.array([part.tobytes()], pa.binary()) for part in parts],
+                                             ["keys", "term", "owner", "weight"])
+
+    def read(keys: bytes, term: bytes, owner: bytes, weight: bytes) -> tuple[np.ndarray, Postings]:
+        own = np.frombuffer(keys, np.int64)
+        return own, Postings(len(own), np.frombuffer(term, np.uint16), np.frombuffer(owner, np.uint16),
+                             np.frombuffer(weight, np.float32))
+
+    def search(pairs: Iterator[Row]) -> Iterator[tuple[int, int, float]]:
+        keys = match = score = np.zeros(0, np.int64)
+        for pair in pairs:
+            own, queries = read(*pair[:4])
+            others, found = read(*pair[4:])
+            if not np.array_equal(own, keys):
+                yield from zip(keys.tolist(), match.tolist(), score.tolist())
+                keys, match, score = own, np.full(len(own), -1), np.zeros(len(own), np.float32)
+            table = scores(queries, found)
+            if own[0] == others[0]:
+                np.fill_diagonal(table, -1)
+            at = table.argmax(axis=1)
+            value = table[np.arange(len(own)), at]
+            better = (value > score) | (value == score) & (others[at] < match)
+            match, score = np.where(better, others[at], match), np.where(better, value, score)
+        yield from zip(keys.tolist(), match.tolist(), score.tolist())
+
+    blocks = write_parquet(tokens.select("key", "ids").mapInArrow(index, "keys binary, term binary, owner binary, weight binary"),
+                           new_work_dir(spark, "packing_blocks"))
+    # Rows of several MB: Spark pickles few of them at a time, but would put thousands in an Arrow batch.
+    pairs = blocks.crossJoin(blocks.toDF("keys2", "term2", "owner2", "weight2"))
+    found = spark.createDataFrame(pairs.rdd.mapPartitions(search), "key long, match long, score double")
+    return (found.where("match >= 0").groupBy("key").agg(F.max(F.struct("score", (-F.col("match")).alias("match"))).alias("best"))
+            .select("key", (-F.col("best.match")).alias("match"), "best.score"))
+
+
+def similar_order(matches: DataFrame) -> DataFrame:
+    """key, family, head and distance; sorted by these, documents follow their match.
+
+    A head is the best match of others, which come after it, the best first.
+    Heads that matches connect are a family.
+    """
+    heads = matches.select(F.col("match").alias("key"), F.lit(True).alias("leads")).distinct()
+    families = connected_components(matches.select(F.col("key").alias("a"), F.col("match").alias("b")))
+    return (matches.join(heads, "key", "left").join(families.withColumnRenamed("node", "key"), "key")
+            .select("key", F.col("component").alias("family"), F.when(F.col("leads"), F.col("key")).otherwise(F.col("match")).alias("head"),
+                    F.when(F.col("leads"), F.lit(float("-inf"))).otherwise(-F.col("score")).alias("distance")))
+
+
 def pack_documents(documents: DataFrame, vocabulary: str | None = None, room: int = SEQUENCE_TOKENS) -> DataFrame:
     """doc_id, start, length, ids_crc32, doc_tokens, sequence_id and offset of
     every piece of every document.
@@ -154,39 +280,23 @@ def pack_documents(documents: DataFrame, vocabulary: str | None = None, room: in
     ``vocabulary`` is a rank file, by default byte_bpe_50k.tiktoken in the
     folder that TOKENIZER_DIR names; its size is fixed, and tasks get its contents.
     """
-    import tiktoken
-
-    ranks = read_ranks(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    shared = documents.sparkSession.sparkContext.broadcast(ranks)
+    spark = documents.sparkSession
+    folder = new_work_dir(spark, "packing")
+    tokens = write_parquet(tokenize(documents, vocabulary), f"{folder}/tokens")
+    known = collection_statistics(tokens)
+    order = write_parquet(similar_order(write_parquet(best_matches(tokens, known), f"{folder}/matches")), f"{folder}/order")
+    shared = spark.sparkContext.broadcast(known)
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens=SPECIAL)
         sequences = TaskContext.get().partitionId() << 40
-        ids: list[int | None] = []
-        texts: list[np.ndarray] = []
-
-        def packed() -> pa.RecordBatch:
-            nonlocal sequences
+        for ids, texts in _shards(batches, "doc_id"):
             rows = [(ids[text], start, length, zlib.crc32(texts[text][start:start + length].astype("<u4").tobytes()),
                      len(texts[text]), sequences + sequence, offset)
-                    for text, start, length, sequence, offset in pack_shard(texts, room)]
+                    for text, start, length, sequence, offset in pack_shard(texts, room, shared.value)]
             sequences = rows[-1][5] + 1
-            ids.clear()
-            texts.clear()
-            return pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*rows)], names)
+            yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*rows)], names)
 
-        tokens = 0
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                found = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
-                ids.append(doc_id.as_py())
-                texts.append(np.append(found, END_TOKEN).astype(np.uint16))
-                tokens += len(found) + 1
-                if tokens >= SHARD_TOKENS or len(texts) >= SHARD_DOCUMENTS:
-                    yield packed()
-                    tokens = 0
-        if texts:
-            yield packed()
-
-    return documents.select("doc_id", "text").mapInArrow(work, ", ".join(f"{name} long" for name in names))
+    place = ["family", "head", "distance", "key"]
+    return (tokens.join(order, "key", "left").repartitionByRange(*place).sortWithinPartitions(*place)
+            .select("doc_id", "ids").mapInArrow(work, ", ".join(f"{name} long" for name in names)))

@@ -4,7 +4,8 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from stratus.llm.packing import pack_documents, pack_shard, postings, scores, statistics
+from stratus.llm.packing import (best_matches, collection_statistics, pack_documents, pack_shard, postings, scores,
+                                  statistics, tokenize)
 from tests.llm.conftest import noise
 
 
@@ -42,6 +43,22 @@ def test_similar_documents_share_a_sequence(rng):
     assert same >= 0.6 * (len(texts) - len(beside))
 
 
+def test_similar_documents_meet_from_different_partitions(spark, rng):
+    words = [noise(rng, list("abcdefghijklmnopqrstuvwxyz"), 6) for _ in range(800)]
+    topics = [words[k:k + 20] for k in range(0, 800, 20)]
+    rows = [(i, " ".join(rng.choices(topics[i % 40], k=40))) for i in range(80)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(2, "doc_id")
+    tokens = tokenize(documents).localCheckpoint()
+    ids = {r.key: r.doc_id for r in tokens.collect()}
+    matches = {ids[r.key]: ids[r.match] for r in best_matches(tokens, collection_statistics(tokens)).collect()}
+    assert matches == {i: (i + 40) % 80 for i in range(80)}
+    places = {}
+    room = 2 * max(len(r.ids) // 2 for r in tokens.collect())  # for a document and its match
+    for r in pack_documents(documents, room=room).collect():
+        places.setdefault(r.doc_id, set()).add(r.sequence_id)
+    assert sum(bool(places[i] & places[i + 40]) for i in range(40)) >= 30
+
+
 def test_scores_count_every_shared_token(rng):
     texts = [np.array([rng.randrange(int(rng.choice([5, 60, 3000]))) for _ in range(rng.choice([1, 40, 300]))], np.uint16)
              for _ in range(90)]
