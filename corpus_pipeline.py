@@ -23,8 +23,11 @@ def _without(docs: DataFrame, ids: DataFrame, job: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no language: null, or without a letter."""
+    """Drop documents that are in no language: null, or without a letter.
+    Without any label there is no language to tell, but letters still count."""
     model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.predict(F.col("text"), model, spark)
     return docs.where(found["lang_pred"] != language.UNKNOWN)
 
