@@ -15,11 +15,21 @@ from stratus.session import new_work_dir, read_table
 from stratus.store import write_parquet
 
 
-def _without(docs: DataFrame, ids: DataFrame, job: str) -> DataFrame:
-    """Documents whose id is not listed.  The list is written first, so Spark
+def _keyed(docs: DataFrame, job: str) -> DataFrame:
+    """Documents with a ``row`` of their own, as ids may be null or repeated.
+    They are written, so a row keeps its number however often it is read."""
+    return write_parquet(docs.withColumn("row", F.monotonically_increasing_id()), new_work_dir(docs.sparkSession, job))
+
+
+def _by_row(keyed: DataFrame) -> DataFrame:
+    return keyed.select(F.col("row").alias("doc_id"), "text")
+
+
+def _without(keyed: DataFrame, rows: DataFrame, job: str) -> DataFrame:
+    """Documents whose row is not listed.  The list is written first, so Spark
     knows its size and can spare the documents a shuffle."""
-    listed = write_parquet(ids.select("doc_id").distinct(), new_work_dir(docs.sparkSession, job))
-    return docs.join(listed, "doc_id", "left_anti").select(docs.columns)
+    listed = write_parquet(rows.select("row").distinct(), new_work_dir(keyed.sparkSession, job))
+    return keyed.join(listed, "row", "left_anti").drop("row")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,14 +43,22 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id of each near-duplicate group."""
-    groups = near_duplicates.near_duplicates(docs)
-    return _without(docs, groups.where("doc_id != component_id"), "near_duplicates")
+    """Keep one document of each near-duplicate group: that of smallest id, and
+    of several with that id the first.  One without an id is kept only if none has one."""
+    keyed = _keyed(docs, "near_duplicates")
+    groups = near_duplicates.near_duplicates(_by_row(keyed)).select(F.col("doc_id").alias("row"), "component_id")
+    shared = write_parquet(groups.join(groups.groupBy("component_id").count().where("count > 1"), "component_id"),
+                           new_work_dir(spark, "near_duplicates"))
+    named = shared.join(keyed.select("row", "doc_id"), "row")
+    kept = named.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row"))["row"].alias("row"))
+    return _without(keyed, shared.join(kept, "row", "left_anti"), "near_duplicates")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    return _without(docs, contamination.find_contamination(docs, read_table(spark, sf_dir, "benchmark")), "leaks")
+    keyed = _keyed(docs, "leaks")
+    leaks = contamination.find_contamination(_by_row(keyed), read_table(spark, sf_dir, "benchmark"))
+    return _without(keyed, leaks.withColumnRenamed("doc_id", "row"), "leaks")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
