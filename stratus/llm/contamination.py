@@ -1,6 +1,7 @@
 """Benchmark items inside documents, by size-partitioned MinHash containment.
 
-An item is the set of its five-word shingles.  Items are partitioned by the size
+An item is the set of its five-word shingles; one of fewer words is a single
+shorter shingle, and is looked for among the runs of as many words.  Items are partitioned by the size
 of that set, and each partition keeps as many smallest hashes of an item as
 make sure that any document with the wanted share of its shingles has at least one
 of them: so short items are found in texts of any length, none is missed by
@@ -32,9 +33,21 @@ def _hashed(rows: DataFrame, *keep: str) -> DataFrame:
             .withColumn("hashes", F.transform(F.split(F.btrim("plain"), " "), lambda w: F.xxhash64(w))))
 
 
-def _shingle_at(place: Column) -> Column:
+def _shingle_at(place: Column, words: int = SHINGLE_WORDS) -> Column:
     """Texts shorter than a shingle are one: missing words don't change a hash."""
-    return F.xxhash64(*[F.get("hashes", place + k) for k in range(SHINGLE_WORDS)])
+    return F.xxhash64(*[F.get("hashes", place + k) for k in range(words)])
+
+
+def _document_shingles(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """doc_id and hash of all shingles, and of all runs as long as one of the shorter items."""
+    hashed = _hashed(documents, "doc_id")
+    found = hashed.select("doc_id", "hashes", _places().alias("at")).select("doc_id", _shingle_at(F.col("at")).alias("hash"))
+    lengths = _hashed(items, "item_id").select(F.size("hashes").alias("words")).where(F.col("words") < SHINGLE_WORDS).distinct()
+    for words, in lengths.collect():
+        runs = hashed.where(F.size("hashes") >= words).select(
+            "doc_id", "hashes", F.explode(F.sequence(F.lit(0), F.size("hashes") - words)).alias("at"))
+        found = found.union(runs.select("doc_id", _shingle_at(F.col("at"), words)))
+    return found
 
 
 def _places() -> Column:
@@ -68,8 +81,7 @@ def find_contamination(documents: DataFrame, items: DataFrame, containment: floa
     spark = documents.sparkSession
     folder = new_work_dir(spark, "contamination")
     sketches = write_parquet(item_sketches(items, containment), f"{folder}/sketches")
-    hits = (_hashed(documents, "doc_id").select("doc_id", "hashes", _places().alias("at"))
-            .select("doc_id", _shingle_at(F.col("at")).alias("hash")).join(sketches, "hash"))
+    hits = _document_shingles(documents, items).join(sketches, "hash")
     pairs = write_parquet(hits.select("doc_id", "item_id").distinct(), f"{folder}/pairs")
 
     texts = items.select("item_id", _plain(F.col("text")).alias("plain")).dropDuplicates(["item_id"])

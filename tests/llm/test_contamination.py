@@ -8,6 +8,12 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
+def runs(text):
+    """Of one to five words, as an item may be that short."""
+    words = re.findall(r"[^\W_]+", (text or "").lower())
+    return {tuple(words[i:i + size]) for size in range(1, 6) for i in range(len(words) - size + 1)}
+
+
 def test_leaks_equal_an_exact_comparison(frame, rng):
     words = [f"w{i}" for i in range(400)]
     items = [" ".join(rng.choices(words, k=rng.choice([1, 3, 5, 9, 15, 31, 60]))) for _ in range(60)]
@@ -25,7 +31,7 @@ def test_leaks_equal_an_exact_comparison(frame, rng):
     found = {(r.doc_id, r.item_id): (r.shared, r.item_shingles) for r in find_contamination(documents, benchmark).collect()}
     expected = {}
     for d, text in enumerate(texts):
-        have = shingles(text)
+        have = runs(text)
         for i, item in enumerate(items):
             if (wanted := shingles(item)) and len(wanted & have) >= 0.8 * len(wanted):
                 expected[d, i] = (len(wanted & have), len(wanted))
