@@ -1,8 +1,9 @@
 """Pack documents into training sequences beside lexically similar ones.
 
-Each document is compared with all others and put beside its best BM25 match,
-wherever that was read: documents lie in blocks of bounded size, and every block
-meets every other one.  So the work grows with the square of the number of documents.
+Each document is compared with all others, wherever they were read: documents lie
+in blocks of bounded size, and every block meets every other one.  So the work grows
+with the square of their number.  Documents with the same best BM25 match follow it;
+one that others follow stays with them, not with its own match.
 
 Documents in that order are packed in shards: a sequence gets a seed document and its
 best matches in the shard that are still unused.  A document that doesn't fit is
