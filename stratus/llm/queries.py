@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from stratus.llm import (contamination, credentials, language, near_duplicates, packing, personal_data, quality,
+from stratus.llm import (contamination, credentials, language, mixing, near_duplicates, packing, personal_data, quality,
                          repeats, sharding)
 from stratus.session import read_table
 
 SHARDS = 24
+#: Of the sources in the order of their names, again from the first after the last.
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +58,12 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality measures of every document and whether it is kept."""
     return quality.judge(read_table(spark, data_dir, "documents"))
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of the sources takes, as large as all of them."""
+    documents = read_table(spark, data_dir, "documents")
+    place = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.asc_nulls_last("source"))) - 1
+    weights = documents.select("source").distinct().select(
+        "source", F.get(F.array(*map(F.lit, SOURCE_WEIGHTS)), place % len(SOURCE_WEIGHTS)).alias("weight"))
+    return mixing.mix_sources(documents, weights).select("doc_id", "size", "source_size", "target", "taken")
