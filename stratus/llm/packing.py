@@ -1,13 +1,13 @@
 """Pack documents into training sequences beside lexically similar ones.
 
-Each document is compared with all others, wherever they were read: documents lie
-in blocks of bounded size, and every block meets every other one.  So the work grows
-with the square of their number.  Documents with the same best BM25 match follow it;
-one that others follow stays with them, not with its own match.
-
-Documents in that order are packed in shards: a sequence gets a seed document and its
-best matches in the shard that are still unused.  A document that doesn't fit is
-cut, and its rest opens the next sequence, so only the last sequence of a shard is padded.
+Documents are routed by content: first to the nearest of some content groups, which are fitted on
+a sample, and inside a group by the least hash of their runs of tokens, so copies and near copies follow
+each other.  That order is cut into index shards of bounded size, each with an inverted index
+scored by BM25.  A group larger than a shard simply fills several.
+
+A sequence begins with a seed document, which asks the index of its shard with all its tokens for
+neighbours that are still unused, and is filled with them, the best first.  A document that
+doesn't fit is cut, and its rest opens the next sequence, so only the last one of a shard is padded.
 """
 
 from __future__ import annotations
@@ -21,21 +21,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.llm.components import connected_components
 from stratus.session import new_work_dir
 from stratus.store import write_parquet
 
 SEQUENCE_TOKENS, END_TOKEN = 2048, 1
-SHARD_TOKENS, SHARD_DOCUMENTS = 1 << 22, 4096
-#: Of the search for matches, where tasks hold two blocks and all their scores.
-BLOCK_TOKENS, BLOCK_DOCUMENTS = 1 << 22, 2048
+SHARD_TOKENS, SHARD_DOCUMENTS = 1 << 21, 2048
 VOCABULARY = 1 << 16
 _K1, _B = 1.2, 0.75
-#: A token is multiplied densely if at least one pair of documents in so many shares it.
-_DENSE, _AT_ONCE, _PAIRS_AT_ONCE = 1024, 512, 1 << 18
+#: Content groups, the most documents to fit them on, and the size of the vectors they are compared by.
+GROUPS, SAMPLE_DOCUMENTS, DIMENSIONS = 64, 4096, 512
+_RUN, _AT_ONCE = 3, 256
+#: A token that one in so many texts has gets a row with a place for every text, not a list.
+_FREQUENT = 8
 
 #: How the vocabulary's tokenizer splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -48,14 +48,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class Postings(NamedTuple):
-    """The distinct tokens of some documents, sorted by token, with their BM25 weights."""
-    documents: int
-    term: np.ndarray
-    owner: np.ndarray
-    weight: np.ndarray
-
-
 class Statistics(NamedTuple):
     """What BM25 has to know of a collection: its size, mean length, and how many
     documents have each token."""
@@ -63,6 +55,9 @@ class Statistics(NamedTuple):
     mean: float
     found: np.ndarray
 
+    def rarity(self) -> np.ndarray:
+        return np.log1p((self.documents - self.found + 0.5) / (self.found + 0.5)).astype(np.float32)
+
 
 def statistics(texts: list[np.ndarray]) -> Statistics:
     """The statistics of a collection that is at hand."""
@@ -72,56 +67,35 @@ def statistics(texts: list[np.ndarray]) -> Statistics:
     return Statistics(len(texts), sum(map(len, texts)) / max(1, len(texts)), found)
 
 
-def postings(texts: list[np.ndarray], known: Statistics) -> Postings:
-    """Every distinct token of every text, weighted by the statistics of its collection."""
-    sizes = np.array([len(ids) for ids in texts])
-    owner = np.repeat(np.arange(len(texts), dtype=np.int64), sizes)
-    pairs, counts = np.unique(np.concatenate(texts).astype(np.int64) << 32 | owner, return_counts=True)
-    term, owner = pairs >> 32, pairs & 0xFFFFFFFF
-    idf = np.log1p((known.documents - known.found + 0.5) / (known.found + 0.5))
-    length = _K1 * (1 - _B + _B * sizes / known.mean)
-    weight = idf[term] * counts * (_K1 + 1) / (counts + length[owner])
-    return Postings(len(texts), term.astype(np.uint16), owner.astype(np.uint16), weight.astype(np.float32))
-
-
-def scores(queries: Postings, found: Postings) -> np.ndarray:
-    """The BM25 score of each found document (column) for each query (row), over
-    all tokens that they share.
-
-    Frequent tokens are multiplied as dense matrices; for the others, the pairs of
-    documents that share them are listed.
-    """
-    total = np.zeros((queries.documents, found.documents), np.float32)
-    sides = [np.unique(side.term, return_index=True, return_counts=True) for side in (queries, found)]
-    _, left, right = np.intersect1d(sides[0][0], sides[1][0], assume_unique=True, return_indices=True)
-    (a, a_count), (b, b_count) = ([x[at] for x in side[1:]] for side, at in zip(sides, (left, right)))
-    pairs = a_count * b_count
-    dense = pairs * _DENSE >= total.size
-
-    def table(side: Postings, first: np.ndarray, count: np.ndarray, weight: np.ndarray | None) -> np.ndarray:
-        at = _ranges(first, count)
-        values = np.zeros((side.documents, len(first)), np.float32)
-        values[side.owner[at], np.repeat(np.arange(len(first)), count)] = 1 if weight is None else weight[at]
-        return values
-
-    frequent = np.flatnonzero(dense)
-    for some in np.split(frequent, range(_AT_ONCE, len(frequent), _AT_ONCE)):
-        total += (table(queries, a[some], a_count[some], None)
-                  @ table(found, b[some], b_count[some], found.weight).T)
-    rare = np.flatnonzero(~dense)
-    ends = np.cumsum(pairs[rare]) // _PAIRS_AT_ONCE
-    for some in np.split(rare, np.flatnonzero(np.diff(ends)) + 1):
-        # Each posting of a query meets all postings of the same token.
-        one = np.repeat(_ranges(a[some], a_count[some]), np.repeat(b_count[some], a_count[some]))
-        other = _ranges(np.repeat(b[some], a_count[some]), np.repeat(b_count[some], a_count[some]))
-        np.add.at(total.reshape(-1), queries.owner[one].astype(np.int64) * found.documents + found.owner[other],
-                  found.weight[other])
-    return total
-
-
-def _ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """first, first + 1, ... of each range, ``count`` numbers long, one after another."""
-    return np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+class Index:
+    """An inverted index: for each token the texts that have it, with their BM25 weights.
+    Frequent tokens have a row with a weight for every text, which is faster to add."""
+
+    def __init__(self, texts: list[np.ndarray], known: Statistics):
+        sizes = np.array([len(ids) for ids in texts])
+        owner = np.repeat(np.arange(len(texts), dtype=np.int64), sizes)
+        pairs, counts = np.unique(np.concatenate(texts).astype(np.int64) << 32 | owner, return_counts=True)
+        term, self.owner = pairs >> 32, (pairs & 0xFFFFFFFF).astype(np.int32)
+        length = _K1 * (1 - _B + _B * sizes / known.mean)
+        self.weight = (known.rarity()[term] * counts * (_K1 + 1) / (counts + length[self.owner])).astype(np.float32)
+        self.count = np.bincount(term, minlength=VOCABULARY)
+        self.first = np.cumsum(self.count) - self.count
+        frequent = np.flatnonzero(self.count * _FREQUENT > len(texts))
+        self.row = np.full(VOCABULARY, -1)
+        self.row[frequent] = np.arange(len(frequent))
+        self.rows = np.zeros((len(frequent), len(texts)), np.float32)
+        own = np.flatnonzero(self.row[term] >= 0)
+        self.rows[self.row[term[own]], self.owner[own]] = self.weight[own]
+
+    def scores(self, text: np.ndarray) -> np.ndarray:
+        """The score of every text of the index, over all distinct tokens of ``text``."""
+        terms = np.unique(text)
+        row = self.row[terms]
+        total = np.add.reduce(self.rows[row[row >= 0]], axis=0)
+        rare = terms[row < 0]
+        first, count = self.first[rare], self.count[rare]
+        at = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+        return total + np.bincount(self.owner[at], self.weight[at], minlength=len(total))
 
 
 def pack_shard(texts: list[np.ndarray], room: int = SEQUENCE_TOKENS,
@@ -133,8 +107,7 @@ def pack_shard(texts: list[np.ndarray], room: int = SEQUENCE_TOKENS,
     then with the next unused texts.  ``known`` describes the collection that
     the texts are from, by default themselves.
     """
-    own = postings(texts, known or statistics(texts))
-    near, used, following = scores(own, own), np.zeros(len(texts), bool), 0
+    index, used, following = Index(texts, known or statistics(texts)), np.zeros(len(texts), bool), 0
     sequence = offset = 0
     waiting: list[int] = []
     for _ in texts:
@@ -155,8 +128,9 @@ def pack_shard(texts: list[np.ndarray], room: int = SEQUENCE_TOKENS,
             if offset == room:
                 sequence, offset, opens = sequence + 1, 0, True
         if opens and offset:  # this text is the seed of the open sequence
-            unused = np.flatnonzero(~used & (near[text] > 0))
-            waiting = unused[np.argsort(-near[text, unused], kind="stable")][::-1].tolist()
+            near = index.scores(texts[text])
+            unused = np.flatnonzero(~used & (near > 0))
+            waiting = unused[np.argsort(-near[unused], kind="stable")][::-1].tolist()
 
 
 def _shards(batches: Iterator[pa.RecordBatch], name: str, most_tokens: int = SHARD_TOKENS,
@@ -216,61 +190,84 @@ def collection_statistics(tokens: DataFrame) -> Statistics:
     return Statistics(count, size / max(1, count), sums[:VOCABULARY])
 
 
+def _vectors(texts: list[np.ndarray], rarity: np.ndarray) -> np.ndarray:
+    """Unit vectors of the rarities of each text's distinct tokens, folded to ``DIMENSIONS``."""
+    vectors = np.zeros((len(texts), DIMENSIONS), np.float32)
+    for row, ids in zip(vectors, texts):
+        terms = np.unique(ids)
+        row[:] = np.bincount(terms % DIMENSIONS, rarity[terms], minlength=DIMENSIONS)
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+
+
+def fit_groups(texts: list[np.ndarray], known: Statistics, groups: int = GROUPS) -> np.ndarray:
+    """Centres of content groups: unit vectors, found by spherical k-means."""
+    vectors = _vectors(texts, known.rarity())
+    centres = vectors[np.linspace(0, len(vectors) - 1, min(groups, len(vectors))).astype(int)]
+    for _ in range(8 if texts else 0):
+        nearest = (vectors @ centres.T).argmax(axis=1)
+        for group in np.unique(nearest):
+            centre = vectors[nearest == group].sum(axis=0)
+            centres[group] = centre / max(np.linalg.norm(centre), 1e-9)
+    return centres
+
+
+def least_run(ids: np.ndarray) -> int:
+    """The least hash of all runs of ``_RUN`` tokens: texts share it as often as they share runs."""
+    ids = ids.astype(np.uint64)
+    if len(ids) < _RUN:
+        ids = np.r_[ids, np.zeros(_RUN - len(ids), np.uint64)]
+    runs = ids[:len(ids) - _RUN + 1].copy()
+    for k in range(1, _RUN):
+        runs = runs << np.uint64(16) | ids[k:len(ids) - _RUN + 1 + k]
+    runs = (runs ^ runs >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15)
+    runs = (runs ^ runs >> np.uint64(32)) * np.uint64(0xBF58476D1CE4E5B9)
+    return int((runs >> np.uint64(1)).min())
+
+
+def route(tokens: DataFrame, known: Statistics) -> DataFrame:
+    """The tokens in the order of their content, ready to be cut into index shards.
+
+    The content groups are fitted on at most about ``SAMPLE_DOCUMENTS`` rows, drawn by the hash of their tokens.
+    """
+    share = min(1.0, SAMPLE_DOCUMENTS / max(1, known.documents))
+    drawn = F.pmod(F.xxhash64("ids"), F.lit(1 << 20)) < F.lit(int(share * (1 << 20)) + 1)
+    # Copies hash alike, so only one of them is taken.
+    sample = tokens.where(drawn).select("ids").distinct().orderBy(F.xxhash64("ids")).limit(SAMPLE_DOCUMENTS)
+    texts = [np.frombuffer(ids, np.uint16) for ids, in sample.collect()]
+    shared = tokens.sparkSession.sparkContext.broadcast((fit_groups(texts, known), known.rarity()))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centres, rarity = shared.value
+        for whole in batches:
+            for at in range(0, len(whole), _AT_ONCE):
+                batch = whole.slice(at, _AT_ONCE)
+                texts = [np.frombuffer(ids.as_py(), np.uint16) for ids in batch["ids"]]
+                group = (_vectors(texts, rarity) @ centres.T).argmax(axis=1)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(group, pa.int64()), pa.array(map(least_run, texts), pa.int64())],
+                                                 [*batch.schema.names, "content", "run"])
+
+    place = ["content", "run", "key"]
+    return (tokens.mapInArrow(work, "doc_id long, key long, ids binary, content long, run long")
+            .repartitionByRange(*place).sortWithinPartitions(*place))
+
+
 def best_matches(tokens: DataFrame, known: Statistics) -> DataFrame:
-    """key, match and score: for each document the one of all others that BM25
-    puts first, with all its tokens as the query.  Of equals the least key counts."""
-    spark = tokens.sparkSession
-    shared = spark.sparkContext.broadcast(known)
+    """key, match and score: for each document the one that its index shard puts first,
+    itself aside.  It serves to measure how much of the best matches the shards keep together."""
+    shared = tokens.sparkSession.sparkContext.broadcast(known)
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, texts in _shards(batches, "key", BLOCK_TOKENS, BLOCK_DOCUMENTS):
-            own = postings(texts, shared.value)
-            parts = [np.array(keys, np.int64), own.term, own.owner, own.weight]
-            yield pa.RecordBatch.from_arrays([pa.array([part.tobytes()], pa.binary()) for part in parts],
-                                             ["keys", "term", "owner", "weight"])
-
-    def read(keys: bytes, term: bytes, owner: bytes, weight: bytes) -> tuple[np.ndarray, Postings]:
-        own = np.frombuffer(keys, np.int64)
-        return own, Postings(len(own), np.frombuffer(term, np.uint16), np.frombuffer(owner, np.uint16),
-                             np.frombuffer(weight, np.float32))
-
-    def search(pairs: Iterator[Row]) -> Iterator[tuple[int, int, float]]:
-        keys = match = score = np.zeros(0, np.int64)
-        for pair in pairs:
-            own, queries = read(*pair[:4])
-            others, found = read(*pair[4:])
-            if not np.array_equal(own, keys):
-                yield from zip(keys.tolist(), match.tolist(), score.tolist())
-                keys, match, score = own, np.full(len(own), -1), np.zeros(len(own), np.float32)
-            table = scores(queries, found)
-            if own[0] == others[0]:
-                np.fill_diagonal(table, -1)
-            at = table.argmax(axis=1)
-            value = table[np.arange(len(own)), at]
-            better = (value > score) | (value == score) & (others[at] < match)
-            match, score = np.where(better, others[at], match), np.where(better, value, score)
-        yield from zip(keys.tolist(), match.tolist(), score.tolist())
-
-    blocks = write_parquet(tokens.select("key", "ids").mapInArrow(index, "keys binary, term binary, owner binary, weight binary"),
-                           new_work_dir(spark, "packing_blocks"))
-    # Rows of several MB: Spark pickles few of them at a time, but would put thousands in an Arrow batch.
-    pairs = blocks.crossJoin(blocks.toDF("keys2", "term2", "owner2", "weight2"))
-    found = spark.createDataFrame(pairs.rdd.mapPartitions(search), "key long, match long, score double")
-    return (found.where("match >= 0").groupBy("key").agg(F.max(F.struct("score", (-F.col("match")).alias("match"))).alias("best"))
-            .select("key", (-F.col("best.match")).alias("match"), "best.score"))
-
-
-def similar_order(matches: DataFrame) -> DataFrame:
-    """key, family, head and distance; sorted by these, documents follow their match.
-
-    A head is the best match of others, which come after it, the best first.
-    Heads that matches connect are a family.
-    """
-    heads = matches.select(F.col("match").alias("key"), F.lit(True).alias("leads")).distinct()
-    families = connected_components(matches.select(F.col("key").alias("a"), F.col("match").alias("b")))
-    return (matches.join(heads, "key", "left").join(families.withColumnRenamed("node", "key"), "key")
-            .select("key", F.col("component").alias("family"), F.when(F.col("leads"), F.col("key")).otherwise(F.col("match")).alias("head"),
-                    F.when(F.col("leads"), F.lit(float("-inf"))).otherwise(-F.col("score")).alias("distance")))
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, texts in _shards(batches, "key"):
+            index, found = Index(texts, shared.value), []
+            for at, text in enumerate(texts):
+                near = index.scores(text)
+                near[at] = -1
+                found.append((keys[at], keys[int(near.argmax())], near.max()))
+            found = [row for row in found if row[2] > 0]
+            yield pa.RecordBatch.from_arrays([pa.array([row[k] for row in found], kind) for k, kind in
+                                              enumerate((pa.int64(), pa.int64(), pa.float64()))], ["key", "match", "score"])
+
+    return route(tokens, known).mapInArrow(work, "key long, match long, score double")
 
 
 def pack_documents(documents: DataFrame, vocabulary: str | None = None, room: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -282,10 +279,8 @@ def pack_documents(documents: DataFrame, vocabulary: str | None = None, room: in
     folder that TOKENIZER_DIR names; its size is fixed, and tasks get its contents.
     """
     spark = documents.sparkSession
-    folder = new_work_dir(spark, "packing")
-    tokens = write_parquet(tokenize(documents, vocabulary), f"{folder}/tokens")
+    tokens = write_parquet(tokenize(documents, vocabulary), new_work_dir(spark, "packing"))
     known = collection_statistics(tokens)
-    order = write_parquet(similar_order(write_parquet(best_matches(tokens, known), f"{folder}/matches")), f"{folder}/order")
     shared = spark.sparkContext.broadcast(known)
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
@@ -298,6 +293,4 @@ def pack_documents(documents: DataFrame, vocabulary: str | None = None, room: in
             sequences = rows[-1][5] + 1
             yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*rows)], names)
 
-    place = ["family", "head", "distance", "key"]
-    return (tokens.join(order, "key", "left").repartitionByRange(*place).sortWithinPartitions(*place)
-            .select("doc_id", "ids").mapInArrow(work, ", ".join(f"{name} long" for name in names)))
+    return route(tokens, known).select("doc_id", "ids").mapInArrow(work, ", ".join(f"{name} long" for name in names))

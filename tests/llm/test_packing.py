@@ -4,8 +4,8 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from stratus.llm.packing import (best_matches, collection_statistics, pack_documents, pack_shard, postings, scores,
-                                  statistics, tokenize)
+from stratus.llm.packing import Index, best_matches, collection_statistics, pack_documents, pack_shard, statistics, tokenize
+from stratus.store import write_parquet
 from tests.llm.conftest import noise
 
 
@@ -43,12 +43,12 @@ def test_similar_documents_share_a_sequence(rng):
     assert same >= 0.6 * (len(texts) - len(beside))
 
 
-def test_similar_documents_meet_from_different_partitions(spark, rng):
+def test_similar_documents_meet_from_different_partitions(spark, rng, scratch_dir):
     words = [noise(rng, list("abcdefghijklmnopqrstuvwxyz"), 6) for _ in range(800)]
     topics = [words[k:k + 20] for k in range(0, 800, 20)]
     rows = [(i, " ".join(rng.choices(topics[i % 40], k=40))) for i in range(80)]
     documents = spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(2, "doc_id")
-    tokens = tokenize(documents).localCheckpoint()
+    tokens = write_parquet(tokenize(documents), f"{scratch_dir}/tokens")
     ids = {r.key: r.doc_id for r in tokens.collect()}
     matches = {ids[r.key]: ids[r.match] for r in best_matches(tokens, collection_statistics(tokens)).collect()}
     assert matches == {i: (i + 40) % 80 for i in range(80)}
@@ -62,13 +62,13 @@ def test_similar_documents_meet_from_different_partitions(spark, rng):
 def test_scores_count_every_shared_token(rng):
     texts = [np.array([rng.randrange(int(rng.choice([5, 60, 3000]))) for _ in range(rng.choice([1, 40, 300]))], np.uint16)
              for _ in range(90)]
-    own = postings(texts, statistics(texts))
+    index = Index(texts, statistics(texts))
     found, mean = [set(t.tolist()) for t in texts], np.mean([len(t) for t in texts])
     idf = {t: np.log1p((90 - n + 0.5) / (n + 0.5)) for t in set().union(*found) for n in [sum(t in f for f in found)]}
     count = [dict(zip(*map(np.ndarray.tolist, np.unique(t, return_counts=True)))) for t in texts]
     expected = [[sum(idf[t] * c[t] * 2.2 / (c[t] + 1.2 * (0.25 + 0.75 * len(text) / mean)) for t in query & c.keys())
                  for text, c in zip(texts, count)] for query in found]
-    np.testing.assert_allclose(scores(own, own), expected, rtol=1e-4)
+    np.testing.assert_allclose([index.scores(text) for text in texts], expected, rtol=1e-4)
 
 
 def test_many_weak_tokens_outweigh_few_strong_ones():
@@ -79,5 +79,16 @@ def test_many_weak_tokens_outweigh_few_strong_ones():
     assert [text for text, *_ in pieces][:2] == [0, 2]
 
 
+def test_copies_lie_in_one_shard_wherever_they_were_read(spark, rng, scratch_dir):
+    words = [noise(rng, list("abcdefghijklmnopqrstuvwxyz"), 5) for _ in range(500)]
+    texts = [" ".join(rng.choices(words, k=60)) for _ in range(2500)]
+    changed = [text.replace(text.split()[30], "changed", 1) for text in texts]
+    documents = spark.createDataFrame(list(enumerate(texts + changed)), "doc_id long, text string").repartition(4)
+    tokens = write_parquet(tokenize(documents), f"{scratch_dir}/tokens")
+    ids = {r.key: r.doc_id for r in tokens.select("key", "doc_id").collect()}
+    found = best_matches(tokens, collection_statistics(tokens)).collect()
+    assert len(found) == 5000 and sum(ids[r.match] % 2500 == ids[r.key] % 2500 for r in found) >= 4500
+
+
 def test_empty_table(frame):
     assert pack_documents(frame([])).count() == 0
