@@ -16,6 +16,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratus.session import new_work_dir
+from stratus.store import write_parquet
+
 UNKNOWN = "und"
 LONGEST_GRAM = 4
 TRAINING_ROWS, KNOWN_WORDS, KNOWN_GRAMS = 20_000, 50_000, 50_000
@@ -89,11 +92,11 @@ def predictor(model: LanguageModel) -> Callable[[str | None], tuple[str, float]]
     return predict
 
 
-def _log_shares(counts: DataFrame, item: str, most: int) -> tuple[list[str], dict[tuple[str, str], int]]:
+def _most_frequent(counts: DataFrame, item: str, most: int) -> tuple[list[str], dict[tuple[str, str], int]]:
     """The ``most`` frequent items and their counts by language: a bounded table."""
-    top = counts.groupBy(item).agg(F.sum("n").alias("all")).orderBy(F.desc("all"), item).limit(most)
-    rows = counts.join(top, item).select(item, "lang", "n").collect()
-    return sorted({row[0] for row in rows}), {(row[0], row[1]): row[2] for row in rows}
+    top = (counts.groupBy(item).agg(F.sum("n").alias("all"), F.collect_list(F.struct("lang", "n")).alias("each"))
+           .orderBy(F.desc("all"), item).limit(most).select(item, "each").collect())
+    return sorted(row[0] for row in top), {(row[0], each.lang): each.n for row in top for each in row[1]}
 
 
 def train(labelled: DataFrame, rows: int = TRAINING_ROWS, words: int = KNOWN_WORDS,
@@ -104,17 +107,20 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS, words: int = KNOWN_WOR
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     count = labelled.select("lang").count()
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(max(count, 1))) < rows)
-    found = (sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
-             .groupBy("word", "lang").agg(F.count("*").alias("n")).persist())
+    counted = (sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
+               .groupBy("word", "lang").agg(F.count("*").alias("n")))
+    found = write_parquet(counted, new_work_dir(labelled.sparkSession, "language"))
     marked = F.concat(F.lit("^"), "word", F.lit("$"))
-    places = lambda size: F.sequence(F.lit(1), F.char_length(marked) - size + 1)
-    pieces = F.flatten(F.array(*[
-        F.when(F.char_length(marked) >= size, F.transform(places(size), lambda i, size=size: F.substr(marked, i, F.lit(size))))
-        .otherwise(F.array().cast("array<string>")) for size in range(1, LONGEST_GRAM + 1)]))
+
+    def pieces_of(size: int) -> Column:
+        starts = F.sequence(F.lit(1), F.char_length(marked) - size + 1)
+        return F.when(F.char_length(marked) >= size, F.transform(starts, lambda at: F.substr(marked, at, F.lit(size)))).otherwise(
+            F.array().cast("array<string>"))
+
+    pieces = F.flatten(F.array(*map(pieces_of, range(1, LONGEST_GRAM + 1))))
     parts = found.select("lang", "n", F.explode(pieces).alias("gram")).groupBy("gram", "lang").agg(F.sum("n").alias("n"))
-    known, word_counts = _log_shares(found, "word", words)
-    short, gram_counts = _log_shares(parts, "gram", grams)
-    found.unpersist()
+    known, word_counts = _most_frequent(found, "word", words)
+    short, gram_counts = _most_frequent(parts, "gram", grams)
 
     languages = tuple(sorted({lang for _, lang in word_counts}))
     column = {lang: i for i, lang in enumerate(languages)}
@@ -146,8 +152,8 @@ def predict(text: Column, model: LanguageModel, spark) -> Column:
 
 
 def held_out(doc_id: Column) -> Column:
-    """A quarter of all ids, never learned from, to measure accuracy on."""
-    return F.crc32(doc_id.cast("string")) % 4 == 2
+    """A quarter of all ids, never learned from, to measure accuracy on.  Null is not among them."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
 def document_languages(documents: DataFrame) -> DataFrame:
