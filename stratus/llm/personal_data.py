@@ -75,12 +75,17 @@ KINDS = (
          lambda m: ~F.rlike(m, F.lit("^(000|666|9)|-00-|-0000$")), "ssn|social security", 0.4, False),
 )
 
+_BLOCK = 256
 _SPAN = "array<struct<start:int,rank:int,end:int,kind:string,score:double>>"
 
 
-def _spans(rank: int, kind: Kind, pieces: str) -> Column:
+def _spans(rank: int, kind: Kind, pieces: Column) -> Column:
     """The confirmed spans of a kind.  ``pieces`` zips the text between matches
-    with the matches, so their lengths add up to places in the text."""
+    with the matches, so their lengths add up to places in the text.
+
+    Places are counted in blocks, each from 0 and then moved to the end of those before it.
+    An array that grows is copied at every step, so none may have all matches.
+    """
     def step(state: Column, piece: Column) -> Column:
         start = state["at"] + F.char_length(piece["gap"])
         end = start + F.coalesce(F.char_length(piece["found"]), F.lit(0))
@@ -94,8 +99,26 @@ def _spans(rank: int, kind: Kind, pieces: str) -> Column:
         return F.struct(end.alias("at"), F.when(
             holds, F.concat(state["spans"], F.array(span).cast(_SPAN))).otherwise(state["spans"]).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
-    return F.aggregate(F.col(pieces), start, step)["spans"]
+    def count(block: Column) -> Column:
+        return F.aggregate(block, F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans")), step)
+
+    def move(blocks: Column) -> Column:
+        ends = F.aggregate(blocks, F.array(F.lit(0)), lambda ends, block: F.array_append(ends, F.element_at(ends, -1) + block["at"]))
+        return F.flatten(F.zip_with(blocks, ends, lambda block, before: F.transform(
+            F.coalesce(block["spans"], F.array().cast(_SPAN)), lambda s: F.struct(
+                (s["start"] + before).alias("start"), s["rank"].alias("rank"), (s["end"] + before).alias("end"),
+                s["kind"].alias("kind"), s["score"].alias("score")))))
+
+    def cut(all_: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(all_) - 1) / _BLOCK).cast("int")),
+                           lambda number: count(F.slice(all_, number * _BLOCK + 1, _BLOCK)))
+
+    # Each result is the argument of the next function, so it is computed once.
+    return _bind(_bind(pieces, cut), move)
+
+
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    return F.transform(F.array(value), use)[0]
 
 
 def find_personal_data(documents: DataFrame, kinds: tuple[Kind, ...] = KINDS) -> DataFrame:
@@ -111,7 +134,7 @@ def find_personal_data(documents: DataFrame, kinds: tuple[Kind, ...] = KINDS) ->
     found = documents.select("doc_id", *[column.alias(name) for name, column in pieces.items()])
     none = F.array().cast(_SPAN)
     return found.select("doc_id", F.sort_array(F.concat(*[
-        F.coalesce(_spans(rank, kind, f"_{kind.name}"), none) for rank, kind in enumerate(kinds)])).alias("spans"))
+        F.when(F.col(f"_{kind.name}").isNotNull(), _spans(rank, kind, F.col(f"_{kind.name}"))).otherwise(none) for rank, kind in enumerate(kinds)])).alias("spans"))
 
 
 def personal_data_report(documents: DataFrame) -> DataFrame:

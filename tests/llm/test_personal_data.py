@@ -62,5 +62,10 @@ def test_added_kinds_need_their_checksum_or_context(frame):
                      3: [("ssn", "123-45-6789")], 4: [], 5: []}
 
 
+def test_many_matches_in_one_text(frame):
+    row = personal_data_report(frame([(1, "to a@b.cd now " * 60_000)])).first()
+    assert row.n_email == 60_000 and row.spans.endswith(f"email:{14 * 59_999 + 3}:{14 * 59_999 + 9}")
+
+
 def test_empty_table(frame):
     assert personal_data_report(frame([])).count() == 0
