@@ -8,6 +8,7 @@ explains it better by ``LEAST_RATIO`` per character.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -71,29 +72,33 @@ def finder(ratios: np.ndarray) -> Callable[[str | None], list[Span]]:
     strings are added where no known form lies; a null text has none."""
     def find(text: str | None) -> list[Span]:
         text = text or ""
-        spans = known_forms(text)
-        for found in TOKEN.finditer(text):
-            token = found[0]
-            if (any(map(str.isdigit, token)) and any(map(str.isalpha, token)) and random_ratio(token, ratios) >= LEAST_RATIO
-                    and not any(s.start < found.end() and found.start() < s.end for s in spans)):
-                spans.append(Span(found.start(), len(FORMS), found.end(), "random"))
+        spans = sorted(known_forms(text))
+        starts, furthest = [span.start for span in spans], [0]
+        for span in spans:
+            furthest.append(max(furthest[-1], span.end))
+        # The spans that begin before a token ends, overlap it if the furthest of them goes past its start.
+        spans += [Span(found.start(), len(FORMS), found.end(), "random") for found in TOKEN.finditer(text)
+                  if furthest[bisect_left(starts, found.end())] <= found.start() and random_ratio(found[0], ratios) >= LEAST_RATIO]
         return sorted(spans)
     return find
 
 
 def labelled_tokens(documents: DataFrame, tokens: int = TRAINING_TOKENS) -> DataFrame:
     """About ``tokens`` samples of each class: words of the documents as ordinary
-    identifiers, joined in pairs as names are, and digests in the usual alphabets as random strings."""
+    identifiers, joined in pairs as names are, also with a number, and digests in the usual alphabets and in
+    letters alone as random strings."""
     spark: SparkSession = documents.sparkSession
     rows = documents.select("text").where("text is not null")
     some = rows.where(F.pmod(F.xxhash64("text"), F.lit(max(rows.count(), 1))) < max(1, tokens // 20))
     word = F.regexp_extract_all("text", F.lit(r"[A-Za-z]{3,}(?:[ _-][A-Za-z]{3,})?"), F.lit(0))
     ordinary = (some.select(F.explode(F.slice(F.shuffle(word, F.lit(0)), 1, 20)).alias("token"))
-                .select(F.explode(F.array(F.translate("token", " ", "_"), F.translate("token", " ", ""))).alias("token"),
-                        F.lit(False).alias("random")))
+                .select(F.explode(F.array(
+                    F.translate("token", " ", "_"), F.translate("token", " ", ""),
+                    F.concat(F.translate("token", " ", "-"), (F.crc32("token") % 3000).cast("string")))).alias("token"), F.lit(False).alias("random")))
     digest = F.sha2(F.col("id").cast("string"), 256)
     chance = spark.range(tokens).select(F.explode(F.array(
-        F.substring(digest, 1, 40), F.rtrim(F.base64(F.unhex(digest)), F.lit("=")))).alias("token"), F.lit(True).alias("random"))
+        F.substring(digest, 1, 40), F.rtrim(F.base64(F.unhex(digest)), F.lit("=")),
+        F.regexp_replace(F.base64(F.unhex(digest)), "[^A-Za-z]", ""))).alias("token"), F.lit(True).alias("random"))
     return ordinary.union(chance)
 
 
