@@ -39,14 +39,14 @@ def _shingle_at(place: Column, words: int = SHINGLE_WORDS) -> Column:
 
 
 def _document_shingles(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """doc_id and hash of all shingles, and of all runs as long as one of the shorter items."""
-    hashed = _hashed(documents, "doc_id")
-    found = hashed.select("doc_id", "hashes", _places().alias("at")).select("doc_id", _shingle_at(F.col("at")).alias("hash"))
+    """text_hash and hash of all shingles, and of all runs as long as one of the shorter items."""
+    hashed = _hashed(documents.select("text", F.xxhash64("text").alias("text_hash")), "text_hash")
+    found = hashed.select("text_hash", "hashes", _places().alias("at")).select("text_hash", _shingle_at(F.col("at")).alias("hash"))
     lengths = _hashed(items, "item_id").select(F.size("hashes").alias("words")).where(F.col("words") < SHINGLE_WORDS).distinct()
     for words, in lengths.collect():
         runs = hashed.where(F.size("hashes") >= words).select(
-            "doc_id", "hashes", F.explode(F.sequence(F.lit(0), F.size("hashes") - words)).alias("at"))
-        found = found.union(runs.select("doc_id", _shingle_at(F.col("at"), words)))
+            "text_hash", "hashes", F.explode(F.sequence(F.lit(0), F.size("hashes") - words)).alias("at"))
+        found = found.union(runs.select("text_hash", _shingle_at(F.col("at"), words)))
     return found
 
 
@@ -74,7 +74,9 @@ def find_contamination(documents: DataFrame, items: DataFrame, containment: floa
     ``containment`` or more of an item's distinct shingles.
 
     Case, punctuation and white space don't count.  Null or wordless texts match
-    nothing.  Rows of one item_id must be copies; repeated rows change nothing.
+    nothing.  Rows of one item_id must be copies; repeated rows change nothing.  Candidates are told
+    apart by their text, so documents may share a doc_id or have none; of texts with one id, the
+    one that shares most counts.
     The sketches and the candidate pairs are written to the shared folder, so
     Spark knows their size when it chooses how to join them.
     """
@@ -82,16 +84,17 @@ def find_contamination(documents: DataFrame, items: DataFrame, containment: floa
     folder = new_work_dir(spark, "contamination")
     sketches = write_parquet(item_sketches(items, containment), f"{folder}/sketches")
     hits = _document_shingles(documents, items).join(sketches, "hash")
-    pairs = write_parquet(hits.select("doc_id", "item_id").distinct(), f"{folder}/pairs")
+    pairs = write_parquet(hits.select("text_hash", "item_id").distinct(), f"{folder}/pairs")
 
     texts = items.select("item_id", _plain(F.col("text")).alias("plain")).dropDuplicates(["item_id"])
     item_words = F.split(F.btrim("plain"), " ")
     shingles = texts.select("item_id", item_words.alias("words")).select("item_id", F.array_distinct(F.transform(
         F.sequence(F.lit(1), F.greatest(F.size("words") - SHINGLE_WORDS + 1, F.lit(1))),
         lambda at: F.concat(F.lit(" "), F.array_join(F.slice("words", at, SHINGLE_WORDS), " "), F.lit(" ")))).alias("shingles"))
-    plain = documents.select("doc_id", "text").join(pairs, "doc_id").select("doc_id", "item_id", _plain(F.col("text")).alias("plain"))
-    return (plain.join(shingles, "item_id")
-            .select("doc_id", "item_id", "plain", F.explode("shingles").alias("shingle"))
-            .groupBy("doc_id", "item_id")
-            .agg(F.count_if(F.contains("plain", "shingle")).alias("shared"), F.count("*").alias("item_shingles"))
+    plain = (documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(pairs, "text_hash")
+             .select("doc_id", "item_id", _plain(F.col("text")).alias("plain")))
+    # The text is an argument of the filter, so it is made plain once, not for each shingle.
+    shared = F.transform(F.array("plain"), lambda text: F.size(F.filter("shingles", lambda shingle: F.contains(text, shingle))))[0]
+    return (plain.join(shingles, "item_id").groupBy("doc_id", "item_id")
+            .agg(F.max(shared).cast("long").alias("shared"), F.max(F.size("shingles")).cast("long").alias("item_shingles"))
             .where(F.col("shared") >= F.lit(containment) * F.col("item_shingles") - 1e-9))

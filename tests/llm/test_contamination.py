@@ -39,6 +39,13 @@ def test_leaks_equal_an_exact_comparison(frame, rng):
     assert found == expected
 
 
+def test_rows_may_repeat_share_an_id_or_have_none(frame):
+    leak = " ".join(f"q{i}" for i in range(20))
+    documents = frame([(1, leak), (1, leak), (2, "clean text of six words here"), (2, leak), (2, leak + " end"), (None, leak), (3, "clean")])
+    found = find_contamination(documents, frame([(9, leak)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.shared, r.item_shingles) for r in found) == [(0, 16, 16), (1, 16, 16), (2, 16, 16)]
+
+
 def test_empty_tables(frame):
     some, none = frame([(1, "a b c d e f g")]), frame([])
     for documents, items in ((some, none), (none, some), (none, none)):
