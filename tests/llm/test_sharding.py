@@ -1,6 +1,8 @@
+import zlib
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from stratus.llm.sharding import assign_shards, document_shards, jump_shard
@@ -17,6 +19,25 @@ def test_an_added_shard_takes_rows_only_into_itself(spark):
         jump_shard(F.col("id"), 0)
 
 
+def plain_shard(key, shards):
+    """Jump from shard to shard, each drawn from a hash of the key and the one before."""
+    at, after = -1, 0
+    while after < shards:
+        at = after
+        seed = xxhash.xxh64_intdigest(key.to_bytes(8, "little", signed=True), 42)
+        draw = (xxhash.xxh64_intdigest(at.to_bytes(8, "little"), seed) >> 33) + 1
+        after = int((at + 1) * (2.0 ** 31 / draw))
+    return at
+
+
+def test_shards_sizes_and_checksums_equal_a_plain_calculation(frame, rng):
+    texts = {i: "".join(rng.choices("aé𝒳 ", k=rng.randrange(9))) for i in range(-50, 300)}
+    for r in document_shards(frame(list(texts.items())), 24).collect():
+        text = texts[r.doc_id].encode()
+        assert (r.size, r.text_crc32) == (len(text) + 8, zlib.crc32(text))
+        assert (r.shard, r.grown_shard) == (plain_shard(r.doc_id, 24), plain_shard(r.doc_id, 25))
+
+
 def test_slots_have_no_gaps(frame):
     rows = [(i, "é" * (i % 9)) for i in range(3000)] + [(None, None), (5, "again"), (5, "again")]
     table = frame([(*r, 1) for r in rows], "doc_id long, text string, shard long")
