@@ -14,6 +14,9 @@ from stratus.llm import contamination, credentials, language, near_duplicates, p
 from stratus.session import new_work_dir, read_table
 from stratus.store import write_parquet
 
+#: The belief in another language from which a label counts as wrong.
+CLEARLY = 0.99
+
 
 def _keyed(docs: DataFrame, job: str) -> DataFrame:
     """Documents with a ``row`` of their own, as ids may be null or repeated.
@@ -33,13 +36,15 @@ def _without(keyed: DataFrame, rows: DataFrame, job: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no language: null, or without a letter.
-    Without any label there is no language to tell, but letters still count."""
+    """Drop documents in no language, null or without a letter, and those whose text is
+    clearly in another language than their label says: they would spoil every selection by
+    language.  Unlabelled ones stay; without any label there is no language to tell."""
     model = language.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.predict(F.col("text"), model, spark)
-    return docs.where(found["lang_pred"] != language.UNKNOWN)
+    mislabelled = (found["lang_pred"] != F.col("lang")) & (found["score"] >= CLEARLY)
+    return docs.where((found["lang_pred"] != language.UNKNOWN) & ~F.coalesce(mislabelled, F.lit(False)))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
