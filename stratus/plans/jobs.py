@@ -316,16 +316,13 @@ def stage_incremental(spark: SparkSession, data_dir: str, cutoff: dt.datetime |
     cut = cutoff or default_cutoff(raw)
     cut_lit = F.lit(cut).cast("timestamp_ntz")
     path = f"{warehouse_root(spark, data_dir)}/staged_state/{store.new_version('', '').rsplit('/', 1)[-1]}"
-    inc.write_state(inc.initial_state(raw.filter(F.col("ingested_at").isNull() | (F.col("ingested_at") <= cut_lit))),
-                    path)
+    state = inc.LatestRevisions(spark, path)
+    state.apply(0, raw.filter(F.col("ingested_at").isNull() | (F.col("ingested_at") <= cut_lit)))
     newer = raw.filter(F.col("ingested_at") > cut_lit)
-    if batches <= 1:
-        inc.apply_new_rows(path, newer)
-    else:
-        bucket = F.pmod(F.xxhash64("source_file_name", "ingested_at"), F.lit(batches))
-        for b in range(batches):
-            inc.apply_new_rows(path, newer.filter(bucket == b))
-    return spark.read.parquet(path).select(*STAGED_COLUMNS, "source_file_name")
+    bucket = F.pmod(F.xxhash64("source_file_name", "ingested_at"), F.lit(batches))
+    for b in range(batches):
+        state.apply(b + 1, newer.filter(bucket == b) if batches > 1 else newer)
+    return state.staged().select(*STAGED_COLUMNS, "source_file_name")
 
 
 # ---- provider documents --------------------------------------------------------

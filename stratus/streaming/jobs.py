@@ -18,6 +18,7 @@ from stratus.contract import DAILY_COLUMNS, FACT_COLUMNS, RAW_COLUMNS, RAW_TYPES
 from stratus.operators import incremental as inc
 from stratus.operators.merge import among
 from stratus.operators.rollup import daily_rollup
+from stratus.plans.models import local_slot
 from stratus.sources import flatfiles as ff
 from stratus.sources import payloads as pl
 
@@ -94,20 +95,18 @@ def stream_transform_payloads(spark: SparkSession, data_dir: str, work: str) ->
 # ---- upsert and the daily rollup ------------------------------------------------------
 
 def upsert_batch(state: str, daily: str | None = None):
-    """Fold a batch of raw revisions into the stored winners (see
-    ``incremental``); with ``daily``, recompute the daily rows of every
-    forecast date that the touched winners had before or have now, so replaced revisions stop counting."""
+    """Fold a batch of raw revisions into the stored winners (see ``incremental``); with ``daily``,
+    recompute the daily rows of every forecast date that the touched winners had before or have now,
+    so replaced revisions stop counting.  A replayed batch leaves the winners alone and writes
+    the same daily rows again, in case they were not written the first time."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        like = inc.initial_state(batch)
-        slot_dates = [r[0] for r in like.select(inc.PARTITION).distinct().collect()]
-        days = lambda: {r[0] for r in inc.stored_rows(state, slot_dates, like)
-                        .select(F.to_date("local_dt")).distinct().collect()}
-        before = days() if daily else set()
-        inc.apply_new_rows(state, batch)
-        dates = list(before | days()) if daily else []
+        latest = inc.LatestRevisions(batch.sparkSession, state)
+        latest.apply(batch_id, batch)
+        if not daily:
+            return
+        dates = [day for day, in latest.last_change().select(F.to_date(local_slot(F.col("dt_txt")))).distinct().collect()]
         if dates:
-            winners = (inc.read_state(state, batch.sparkSession).withColumn("_day", F.to_date("local_dt"))
-                       .filter(among("_day", dates)).drop("_day"))
+            winners = latest.staged().withColumn("_day", F.to_date("local_dt")).where(among("_day", dates)).drop("_day")
             # A row without values per date, so a date that lost all its slots is overwritten too.
             marks = batch.sparkSession.createDataFrame([(day,) for day in dates], "forecast_date date")
             (daily_rollup(winners).unionByName(marks, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -124,7 +123,7 @@ def stream_upsert(spark: SparkSession, data_dir: str, work: str, files_per_batch
     state = f"{work}/target"
     run_until_done(table_stream(spark, data_dir, "forecast_raw", files_per_batch), f"{work}/checkpoint",
                    upsert_batch(state))
-    return spark.read.parquet(state).select(*FACT_COLUMNS, "source_file_name")
+    return inc.LatestRevisions(spark, state).staged().select(*FACT_COLUMNS, "source_file_name")
 
 
 def stream_daily_rollup(spark: SparkSession, data_dir: str, work: str) -> DataFrame:

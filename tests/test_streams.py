@@ -6,6 +6,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from stratus.contract import DAILY_COLUMNS, FACT_COLUMNS, RAW_COLUMNS
+from stratus.operators.incremental import LatestRevisions
 from stratus.operators.rollup import daily_rollup
 from stratus.plans import models as m
 from stratus.plans.ingest import RAW_SCHEMA
@@ -68,3 +69,20 @@ def test_a_date_that_lost_its_only_slot_has_no_daily_row(spark, scratch_dir):
         batch(spark.createDataFrame([tuple(known.get(c) for c in RAW_COLUMNS)], RAW_SCHEMA), number)
         assert [(str(r.forecast_date), r.forecast_periods) for r in streams.read_daily(spark, f"{scratch_dir}/daily").collect()] == [
             (slot[:10], 1)]
+
+
+def test_a_replayed_batch_changes_nothing_and_completes_what_is_missing(spark, scratch_dir):
+    row = lambda hour, slot, file: tuple({
+        "dt": 1790856000, "city_id": 5, "dt_txt": slot, "source_file_name": file,
+        "ingested_at": dt.datetime(2026, 9, 30, hour)}.get(c) for c in RAW_COLUMNS)
+    first = spark.createDataFrame([row(1, "2026-10-01 12:00:00", "a"), row(1, "2026-10-01 12:00:00", "b")], RAW_SCHEMA)
+    second = spark.createDataFrame([row(2, "2026-10-03 12:00:00", "c"), row(2, "2026-10-03 12:00:00", "c")], RAW_SCHEMA)
+    latest = LatestRevisions(spark, f"{scratch_dir}/state")
+    batch = streams.upsert_batch(f"{scratch_dir}/state", f"{scratch_dir}/daily")
+    batch(first, 0)
+    batch(first, 0)
+    assert [(r.source_file_name, r.tie_count) for r in latest.rows().collect()] == [("b", 2)]
+    latest.apply(1, second)  # the stream died before it wrote the daily rows
+    batch(second, 1)
+    assert [(r.source_file_name, r.tie_count) for r in latest.rows().collect()] == [("c", 2)]
+    assert [str(r.forecast_date) for r in streams.read_daily(spark, f"{scratch_dir}/daily").collect()] == ["2026-10-03"]
