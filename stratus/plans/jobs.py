@@ -20,6 +20,7 @@ from stratus.operators.versions import expired_versions, published_versions, rec
 from stratus.plans import audit
 from stratus.plans import ingest as ing
 from stratus.plans import pipeline as pipe
+from stratus.plans.scheduled import replay_runs
 from stratus.functions import files as fn
 from stratus.sources import flatfiles as ff
 from stratus.sources import ledger as led
@@ -665,6 +666,14 @@ def daily_run(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS,
     return report
 
 
+def replay_scheduled_runs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every landed date as a scheduled run, from an empty raw table and fact.
+
+    Given the ``root`` of an earlier replay, it goes on from the first date that didn't finish."""
+    landed = _landed(spark, data_dir)
+    return replay_runs(ing.RawStore(spark, root or new_work_dir(spark, "scheduled_runs")), landed)
+
+
 # ---- streams -----------------------------------------------------------------
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
