@@ -27,7 +27,9 @@ from stratus.sources import ledger as led
 from stratus.sources import payloads as pl
 from stratus.sources.fetch import Transport, fetch_documents
 from stratus.streaming import jobs as streams
+from stratus.plans import city_histories as histories
 from stratus.plans import models as m
+from stratus.plans import rebuild
 from stratus.plans.build import CONDITIONS_AS_OF, ForecastModels, warehouse_root
 from stratus.session import new_work_dir, prepare, read_table
 
@@ -300,6 +302,17 @@ def city_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.city_history_replay(_raw(spark, data_dir))
 
 
+def city_history_snapshot_replay_equivalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ingest day, whether daily snapshots and the replay give the same history."""
+    return histories.replay_equivalence(_raw(spark, data_dir), new_work_dir(spark, "history_equivalence"))
+
+
+def late_city_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The city history by the time of observation, backfilled forecasts included.
+    Given the ``root`` of an earlier call, it corrects the history stored there."""
+    return histories.apply_observations(histories.observations(_raw(spark, data_dir)), root or new_work_dir(spark, "late_city_history"))
+
+
 # ---- incremental staging -----------------------------------------------------
 
 def default_cutoff(raw: DataFrame) -> dt.datetime:
@@ -348,6 +361,16 @@ def transform_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
         reasoned.unpersist()
 
 
+def reprocess_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat history rebuilt from the landed documents, with the fields they gained."""
+    return rebuild.reprocess_documents(_payloads(spark, data_dir), warehouse_root(spark, data_dir), new_work_dir(spark, "reprocess_documents"))
+
+
+def payload_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields of the documents whose type changed, by load date."""
+    return rebuild.payload_type_drift(_payloads(spark, data_dir))
+
+
 def bad_timestamp_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slots dropped per valid document for a missing or bad slot time."""
     return pl.bad_timestamp_rows(_payloads(spark, data_dir))

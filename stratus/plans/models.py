@@ -24,6 +24,7 @@ from stratus.functions.numbers import hundredths, rounded_mean_2dp
 from stratus.operators import history as hist
 from stratus.operators.dedupe import greatest_first, latest_per_key, newest_first
 from stratus.operators.merge import high_watermark, merge_upsert, since_watermark
+from stratus.operators.nearest import attach_nearest
 from stratus.operators.rollup import daily_rollup
 
 SLOT_KEY = ["city_id", "dt"]
@@ -75,12 +76,14 @@ def staged_forecast(raw: DataFrame, keep_file: bool = False) -> DataFrame:
 
 def enriched_forecast(staged: DataFrame) -> DataFrame:
     """Staged rows with temperature, wind and precipitation bands."""
-    return staged.select(
-        *[c for c in ENRICHED_COLUMNS if c not in ("temp_category", "wind_category", "precip_type")],
-        temp_category(F.col("main_temp")).alias("temp_category"),
-        wind_category(F.col("wind_speed")).alias("wind_category"),
-        precip_type(F.col("rain_3h"), F.col("snow_3h")).alias("precip_type"),
-    )
+    bands = _bands()
+    return staged.select(*[c for c in ENRICHED_COLUMNS if c not in bands], *bands.values())
+
+
+def _bands() -> dict[str, Column]:
+    bands = {"temp_category": temp_category(F.col("main_temp")), "wind_category": wind_category(F.col("wind_speed")),
+             "precip_type": precip_type(F.col("rain_3h"), F.col("snow_3h"))}
+    return {name: band.alias(name) for name, band in bands.items()}
 
 
 def city_dimension(staged: DataFrame) -> DataFrame:
@@ -168,6 +171,15 @@ def current_conditions(enriched: DataFrame, as_of: dt.datetime,
     )
 
 
+def forecast_at(events: DataFrame, staged: DataFrame, tolerance: dt.timedelta = dt.timedelta(hours=4)) -> DataFrame:
+    """``events``, which have event_time and city_id, with the forecast nearest to their time
+    in their city and its bands; nulls where there is none within ``tolerance``."""
+    bands, taken = _bands(), ["local_dt", "main_temp", "weather_main"]
+    slots = staged.select("city_id", "dt_utc", *taken, *bands.values())
+    found = attach_nearest(events, "event_time", slots, "local_dt", "city_id", tolerance, ties=["dt_utc"])
+    return found.select(*events.columns, *[f"nearest.{name}" for name in [*taken, *bands]])
+
+
 def distinct_city_attributes(staged: DataFrame) -> DataFrame:
     return staged.select("city_id", "city_name", "city_population").distinct()
 
