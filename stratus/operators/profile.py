@@ -10,17 +10,20 @@ from stratus.contract import CONTRACT_COLUMNS
 # Relative standard deviation for sketches: two standard deviations stay
 # within 2% of the exact count.
 SKETCH_RSD = 0.008
+# Sketches of sets keep 2 to the power of so many values.
+SKETCH_BITS = 14
 
 
 def overlap_profile(raw: DataFrame) -> DataFrame:
     """rows, files, slots (distinct city and slot, null city one value),
     reforecasts (rows - slots) and identical (rows - distinct contract rows)."""
-    agg = raw.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("source_file_name").alias("files"),
-        F.count_distinct(F.struct("city_id", "dt")).alias("slots"),
-        F.count_distinct(F.struct(*CONTRACT_COLUMNS)).alias("_distinct"),
-    )
+    # Contract rows are deduplicated once; what is left is counted by slot.
+    distinct = raw.groupBy(*CONTRACT_COLUMNS).agg(F.count("*").alias("n"))
+    slots = distinct.groupBy("city_id", "dt").agg(F.sum("n").alias("rows"), F.count("*").alias("distinct"))
+    files = raw.agg(F.count_distinct("source_file_name").alias("files"))
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0))
+    both = slots.select("rows", "distinct", F.lit(1).alias("slots")).unionByName(files, allowMissingColumns=True)
+    agg = both.agg(total("rows").alias("rows"), total("files").alias("files"), total("slots").cast("long").alias("slots"), total("distinct").alias("_distinct"))
     return agg.select(
         "rows", "files", "slots",
         (F.col("rows") - F.col("slots")).alias("reforecasts"),
@@ -28,6 +31,24 @@ def overlap_profile(raw: DataFrame) -> DataFrame:
     )
 
 
+def run_summaries(raw: DataFrame) -> DataFrame:
+    """dag_run_id and a sketch of the slots of each run, some 100 KB at most."""
+    part = lambda name: F.coalesce(F.col(name).cast("string"), F.lit("null"))
+    return (raw.where("dag_run_id is not null").groupBy("dag_run_id")
+            .agg(F.theta_sketch_agg(F.concat(part("city_id"), F.lit(" "), part("dt")), SKETCH_BITS).alias("slots")))
+
+
+def run_overlap(summaries: DataFrame) -> DataFrame:
+    """How many slots each two runs have and share, from their summaries alone.
+
+    Exact up to ``2 ** SKETCH_BITS`` slots; beyond, within 2.5 % of what both have together (three standard deviations).
+    The result has a row for each pair, so the runs to compare are chosen by the caller."""
+    one, other = (summaries.select(F.col("dag_run_id").alias(f"run_{side}"), F.col("slots").alias(f"_{side}")) for side in "ab")
+    size = lambda sketch: F.theta_sketch_estimate(sketch).cast("long")
+    return one.join(other, F.col("run_a") < F.col("run_b")).select(
+        "run_a", "run_b", size("_a").alias("slots_a"), size("_b").alias("slots_b"), size(F.theta_intersection("_a", "_b")).alias("shared_slots"))
+
+
 def approx_overlap_profile(raw: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
     """The overlap profile with HyperLogLog++ distinct counts: one pass, no
     shuffle of distinct values, so it suits tables too large to deduplicate."""

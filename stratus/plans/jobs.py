@@ -68,7 +68,9 @@ def distinct_city_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_conditions(spark: SparkSession, data_dir: str,
                        as_of: dt.datetime = CONDITIONS_AS_OF) -> DataFrame:
     """Per city, the slot nearest to ``as_of`` within four hours."""
-    return ForecastModels(spark, data_dir, as_of=as_of).current
+    models = ForecastModels(spark, data_dir, as_of=as_of)
+    models.raw = m.slots_around(models.raw, as_of)
+    return models.current
 
 
 def fact_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,6 +267,13 @@ def approx_overlap_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.approx_overlap_profile(_raw(spark, data_dir))
 
 
+def run_overlap(spark: SparkSession, data_dir: str, runs: list[str] | None = None) -> DataFrame:
+    """How many slots any two runs share, by default all scheduled daily ones."""
+    raw = _raw(spark, data_dir)
+    chosen = raw.where(F.col("dag_run_id").isin(runs) if runs is not None else F.startswith("dag_run_id", F.lit("scheduled__")))
+    return prof.run_overlap(store.write_parquet(prof.run_summaries(chosen), new_work_dir(spark, "run_overlap")))
+
+
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every revision of every slot, numbered in ingest order."""
     return prof.revision_history(_raw(spark, data_dir))
@@ -654,15 +663,20 @@ def fetch_payloads(spark: SparkSession, data_dir: str, transport: Transport | No
     return spark.read.schema("city_id bigint, status string, payload string, run_ts timestamp_ntz, load_date date").json(zone)
 
 
-def daily_run(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS,
-              dag_run_id: str = RUN_ID, published_root: str | None = None) -> DataFrame:
-    """The whole run: ingest documents, load the day's partition, gate, then
+def daily_run(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS, dag_run_id: str = RUN_ID,
+              published_root: str | None = None, transport: Transport | None = None) -> DataFrame:
+    """The whole run: fetch a document for each city through ``transport`` (see ``fetch_payloads``), ingest them, load the day's partition, gate, then
     build and publish every model under audit, going on from what earlier runs published
     below ``published_root`` if it is given.  Returns one row per step; a
     failing gate raises ``GateFailed`` once the steps are written."""
     prepare(spark)
     rs = _fresh_store(spark, data_dir, "daily_run")
-    ingested = ing.ingest_payloads(rs, _payloads(spark, data_dir), rs.root, run_ts, dag_run_id)
+    fetched = fetch_payloads(spark, data_dir, transport, run_ts)
+    answers = dict(map(tuple, fetched.groupBy("status").count().collect()))
+    name = F.format_string(f"weather/raw/dt={run_ts:%Y-%m-%d}/%d_{run_ts:%Y%m%dT%H%M%S}.json", "city_id")
+    documents = fetched.where("status = 'ok'").select(
+        F.col("city_id").alias("payload_id"), name.alias("source_file"), F.col("run_ts").alias("loaded_at"), "payload")
+    ingested = ing.ingest_payloads(rs, documents, rs.root, run_ts, dag_run_id)
     n_ingested = ingested.count()
     landed = _landed(spark, data_dir)
     loaded = ing.load_partition(rs, landed, latest_load_date(landed), run_ts)
@@ -670,7 +684,8 @@ def daily_run(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RUN_TS,
     raw = rs.raw()
     volume, fresh = pipe.volume_and_freshness(raw, dag_run_id, run_ts)
     gate_rows = pipe.gates(int(n_loaded), volume, fresh).collect()
-    steps = [("ingest", "rows", n_ingested, "pass" if n_ingested else "fail"),
+    steps = [("fetch", "documents", answers.get("ok", 0), "warn" if answers.get("error") else "pass"),
+             ("ingest", "rows", n_ingested, "pass" if n_ingested else "fail"),
              ("load", "rows", int(n_loaded), "pass" if n_loaded else "fail")]
     steps += [("gate", g["gate"], g["value"], g["status"]) for g in gate_rows]
     if all(g["status"] != "fail" for g in gate_rows):

@@ -23,7 +23,7 @@ from stratus.functions.bands import precip_type, temp_category, wind_category
 from stratus.functions.numbers import hundredths, rounded_mean_2dp
 from stratus.operators import history as hist
 from stratus.operators.dedupe import greatest_first, latest_per_key, newest_first
-from stratus.operators.merge import high_watermark, merge_upsert, since_watermark
+from stratus.operators.merge import among, high_watermark, merge_upsert, since_watermark
 from stratus.operators.nearest import attach_nearest
 from stratus.operators.rollup import daily_rollup
 
@@ -153,6 +153,13 @@ def daily_outlook_archive(raw: DataFrame) -> DataFrame:
                     rounded_mean_2dp("_sum", "_n").alias("temp_avg"), "total_rain", "total_snow", "forecast_periods"))
 
 
+def slots_around(raw: DataFrame, as_of: dt.datetime, tolerance: dt.timedelta = dt.timedelta(hours=4)) -> DataFrame:
+    """All revisions of the slots that any revision puts within ``tolerance`` of an instant.
+    Their few slot times are looked up first and reach the scan as a filter."""
+    near = local_slot(F.col("dt_txt")).between(*[F.lit(at).cast("timestamp_ntz") for at in (as_of - tolerance, as_of + tolerance)])
+    return raw.where(among("dt", [slot for slot, in raw.where(near).select("dt").distinct().collect()]))
+
+
 def current_conditions(enriched: DataFrame, as_of: dt.datetime,
                        tolerance: dt.timedelta = dt.timedelta(hours=4)) -> DataFrame:
     """Per city, the slot nearest to ``as_of`` within ``tolerance`` either

@@ -10,7 +10,9 @@ fetches again.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+import urllib.parse
+import urllib.request
+from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
 import pandas as pd
@@ -26,6 +28,19 @@ class FetchError(RuntimeError):
     """A request failed, returned invalid JSON or an empty body."""
 
 
+def http_transport(url: str, timeout: float = 30, headers: Mapping[str, str] | None = None,
+                   open_url: Callable[..., Any] = urllib.request.urlopen) -> Transport:
+    """A transport that gets each document from a provider.
+
+    ``url`` names columns of the request in braces, such as ``https://host/forecast?id={city_id}``; their values
+    are quoted.  A status of an error, or no answer within ``timeout`` seconds, fails the request."""
+    def get(request: Any) -> str:
+        fields = {name: urllib.parse.quote(str(value), safe="") for name, value in request._asdict().items()}
+        with open_url(urllib.request.Request(url.format_map(fields), headers=dict(headers or {})), timeout=timeout) as answer:
+            return answer.read().decode("utf-8")
+    return get
+
+
 def fetch_documents(requests: DataFrame, transport: Transport, partitions: int | None = None,
                     strict: bool = True) -> DataFrame:
     """One response row per request row, which has a ``city_id`` and whatever else

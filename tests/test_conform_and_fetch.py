@@ -1,6 +1,7 @@
 """Conforming frames, union by name, fetching and table appends on rows
 built here."""
 
+import io
 import json
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from stratus import store
 from stratus.contract import CONTRACT_COLUMNS
 from stratus.operators.conform import conform_schema, schema_drift, union_by_name
-from stratus.sources.fetch import FetchError, fetch_documents
+from stratus.sources.fetch import FetchError, fetch_documents, http_transport
 
 
 def test_conform(spark):
@@ -42,6 +43,18 @@ def test_fetch(spark):
     assert issubclass(FetchError, RuntimeError)
 
 
+def test_http_requests_are_made_from_the_columns(spark):
+    def answer(request, timeout):  # stands in for the network
+        if "id=2" in request.full_url:
+            raise TimeoutError(f"no answer in {timeout} s")
+        return io.BytesIO(json.dumps([request.full_url, request.get_header("Key")]).encode())
+
+    requests = spark.createDataFrame([(1, "Köln & Ulm"), (2, "x")], "city_id long, name string")
+    transport = http_transport("https://weather.example/?id={city_id}&q={name}", timeout=5, headers={"Key": "made up"}, open_url=answer)
+    assert {(r.city_id, r.status, r.payload) for r in fetch_documents(requests, transport, strict=False).collect()} == {
+        (1, "ok", '["https://weather.example/?id=1&q=K%C3%B6ln%20%26%20Ulm", "made up"]'), (2, "error", "no answer in 5 s")}
+
+
 def test_materialize_view_and_table(spark, scratch_dir):
     df = spark.createDataFrame([(1,)], "x long")
     store.materialize(df, "marts", "probe")

@@ -30,7 +30,7 @@ def test_daily_run_reports_every_step(spark):
     d = data_dir("sf0.01")
     steps = jobs.daily_run(spark, d).collect()
     kinds = [r["step"] for r in steps]
-    assert kinds[:2] == ["ingest", "load"] and kinds.count("gate") == 3
+    assert kinds[:3] == ["fetch", "ingest", "load"] and kinds.count("gate") == 3
     assert "build" in kinds
     ingest = steps[0]
     assert ingest["value"] == jobs.transform_payloads(spark, d).count()
