@@ -87,10 +87,11 @@ def align_to_table(df: DataFrame, target_columns: Sequence[str] | None) -> tuple
     return df.select(*[c for c in df.columns if c in keep]), dropped
 
 
-def among(column: str, values: Sequence) -> Column:
+def among(column: str | Column, values: Sequence) -> Column:
     """Whether a column has one of a few values; null counts as a value."""
-    known = F.coalesce(F.col(column).isin([v for v in values if v is not None]), F.lit(False))
-    return known | F.col(column).isNull() if None in values else known
+    column = F.col(column) if isinstance(column, str) else column
+    known = F.coalesce(column.isin([v for v in values if v is not None]), F.lit(False))
+    return known | column.isNull() if None in values else known
 
 
 def merge_into_partitioned(delta: DataFrame, target_path: str, keys: Sequence[str],

@@ -15,6 +15,7 @@ from stratus.contract import STAGED_COLUMNS
 from stratus.operators import incremental as inc
 from stratus.operators import monitor as mon
 from stratus.operators import profile as prof
+from stratus.operators.dated import DatedTable
 from stratus.operators.merge import align_to_table as align_columns
 from stratus.operators.versions import expired_versions, published_versions, record_removals
 from stratus.plans import audit
@@ -83,11 +84,12 @@ def fact_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_fact_incremental(spark: SparkSession, data_dir: str,
                               lookback_days: int = 0) -> DataFrame:
     """Staged slots ingested since the published fact's high-water mark,
-    merged into it on (city_id, local_dt) and published as a new version."""
+    merged into it on (city_id, local_dt) as a new version that writes only the dates they touch."""
     if lookback_days < 0:
         raise ValueError("lookback_days must be at least 0")
     models = ForecastModels(spark, data_dir, lookback=dt.timedelta(days=lookback_days), materialize=True)
-    return _publish(spark, data_dir, "forecast_fact", models.fact)
+    path = store.new_version(warehouse_root(spark, data_dir), "forecast_fact_by_date")
+    return m.merge_fact_by_date(DatedTable(spark, path, F.to_date("local_dt"), models.published), models.staged, models.lookback)
 
 
 def fact_lookback_refresh(spark: SparkSession, data_dir: str,

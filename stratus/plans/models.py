@@ -22,6 +22,7 @@ from stratus.contract import (
 from stratus.functions.bands import precip_type, temp_category, wind_category
 from stratus.functions.numbers import hundredths, rounded_mean_2dp
 from stratus.operators import history as hist
+from stratus.operators.dated import DatedTable
 from stratus.operators.dedupe import greatest_first, latest_per_key, newest_first
 from stratus.operators.merge import among, high_watermark, merge_upsert, since_watermark
 from stratus.operators.nearest import attach_nearest
@@ -120,6 +121,15 @@ def forecast_fact_incremental(target: DataFrame | None, staged: DataFrame,
     return merge_upsert(target, delta, ["city_id", "local_dt"])
 
 
+def merge_fact_by_date(fact: DatedTable, staged: DataFrame, lookback: dt.timedelta | None = None) -> DataFrame:
+    """``forecast_fact_incremental`` into a stored fact: only forecast dates with new rows
+    are written.  A slot keeps its date, as its time is part of the key."""
+    delta = since_watermark(fact_rows(staged), "ingested_at", high_watermark(fact.rows(), "ingested_at"), lookback)
+    dates = fact.dates_of(delta)
+    fact.replace(merge_upsert(fact.rows(dates), delta, ["city_id", "local_dt"]), dates)
+    return fact.rows()
+
+
 def daily_fact(fact: DataFrame) -> DataFrame:
     return daily_rollup(fact)
 

@@ -129,6 +129,12 @@ def materialize(df: DataFrame, layer: str, name: str, kind: str = "view",
     raise ValueError(f"kind must be view or table, not {kind!r}")
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders right below a path."""
+    fs, p, _ = _fs(spark, path)
+    return [str(status.getPath().toString()) for status in fs.listStatus(p) if status.isDirectory()]
+
+
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p, _ = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
