@@ -30,7 +30,7 @@ from stratus.sources.fetch import Transport, fetch_documents
 from stratus.streaming import jobs as streams
 from stratus.plans import city_histories as histories
 from stratus.plans import models as m
-from stratus.plans import rebuild
+from stratus.plans import rebuild, withdrawal
 from stratus.plans.build import CONDITIONS_AS_OF, ForecastModels, warehouse_root
 from stratus.session import new_work_dir, prepare, read_table
 
@@ -109,6 +109,23 @@ def daily_outlook_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.daily_outlook_archive(_raw(spark, data_dir))
 
 
+def weather_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's unbroken spells of one temperature, wind or precipitation band."""
+    return m.weather_spells(ForecastModels(spark, data_dir).staged)
+
+
+FAULTY_FROM, FAULTY_TO = dt.datetime(2026, 10, 26), dt.datetime(2026, 11, 2)
+
+
+def withdraw_loads(spark: SparkSession, data_dir: str, bad_from: dt.datetime = FAULTY_FROM, bad_to: dt.datetime = FAULTY_TO) -> DataFrame:
+    """What became of the slots whose latest revision was loaded in a faulty period, after the raw table
+    lost all its rows and the rebuilt fact fell back to earlier ones."""
+    work = new_work_dir(spark, "withdraw_loads")
+    raw = DatedTable(spark, f"{work}/raw", F.to_date("ingested_at"), _raw(spark, data_dir))
+    fact = DatedTable(spark, f"{work}/fact", F.to_date("local_dt"), fact_full_refresh(spark, data_dir))
+    return withdrawal.withdraw_loads(raw, fact, bad_from, bad_to, work)
+
+
 def align_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuilt fact rows restricted to the columns the published fact has; all
     columns if there is no published fact yet."""
@@ -597,6 +614,12 @@ def ingest_payloads(spark: SparkSession, data_dir: str, run_ts: dt.datetime = RU
     return ing.ingest_payloads(rs, _payloads(spark, data_dir), rs.root, run_ts, dag_run_id, load_date)
 
 
+def recover_missing_fetches(spark: SparkSession, data_dir: str, loaded_at: dt.datetime = RUN_TS) -> DataFrame:
+    """Rows of the landed documents appended to the raw table where it lacks a city's whole day."""
+    rs = _fresh_store(spark, data_dir, "recover_missing_fetches")
+    return rebuild.recover_missing_fetches(rs, reprocess_documents(spark, data_dir), loaded_at)
+
+
 # ---- the scheduled run -------------------------------------------------------
 
 def run_gates(spark: SparkSession, data_dir: str, current_run_id: str | None = None,
@@ -732,6 +755,11 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.stream_upsert(prepare(spark), data_dir, new_work_dir(spark, "stream_upsert"))
 
 
+def stream_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed of inserted and retracted fact values while revisions stream in."""
+    return streams.stream_fact_changes(prepare(spark), data_dir, new_work_dir(spark, "stream_fact_changes"))
+
+
 def stream_run_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-run row counts and first ingest times kept current."""
     return streams.stream_run_volumes(prepare(spark), data_dir, new_work_dir(spark, "stream_run_volumes"))

@@ -30,6 +30,7 @@ from stratus.operators.rollup import daily_rollup
 
 SLOT_KEY = ["city_id", "dt"]
 SLOT_FORMAT = "yyyy-MM-dd HH:mm:ss"
+SLOT_LENGTH = dt.timedelta(hours=3)
 
 
 def local_slot(dt_txt: Column) -> Column:
@@ -197,6 +198,29 @@ def forecast_at(events: DataFrame, staged: DataFrame, tolerance: dt.timedelta =
     return found.select(*events.columns, *[f"nearest.{name}" for name in [*taken, *bands]])
 
 
+def weather_spells(staged: DataFrame) -> DataFrame:
+    """Each city's unbroken spells of one temperature, wind or precipitation band.
+
+    A spell ends where the band changes or a slot is missing.  A city has one row for every slot time, so its window
+    is bounded by the calendar, however often it was forecast; one sort serves all three bands."""
+    in_time = Window.partitionBy("city_id").orderBy("dt_utc")
+    bands = _bands()
+    fallen = F.coalesce("rain_3h", F.lit(0)) + F.coalesce("snow_3h", F.lit(0))
+    slots = (staged.where("city_id is not null and dt_utc is not null")
+             .select("city_id", "dt_utc", "main_temp", "wind_speed", fallen.alias("fallen"), *bands.values()))
+    joined = F.lag("dt_utc").over(in_time).eqNullSafe(F.col("dt_utc") - SLOT_LENGTH)
+    begins = slots.select("*", *[(~(joined & F.lag(name).over(in_time).eqNullSafe(F.col(name)))).cast("long").alias(f"{name}_begins")
+                                 for name in bands])
+    spell = lambda name: F.struct(F.lit(name).alias("band"), F.col(name).alias("category"), F.sum(f"{name}_begins").over(in_time).alias("number"))
+    return (begins.withColumn("spells", F.array(*map(spell, bands)))
+            .select("city_id", "dt_utc", "main_temp", "wind_speed", "fallen", F.inline("spells"))
+            .groupBy("city_id", "band", "category", "number")
+            .agg(F.min("dt_utc").alias("starts_at"), (F.max("dt_utc") + SLOT_LENGTH).alias("ends_at"), F.count("*").alias("slots"),
+                 F.min("main_temp").alias("min_temp"), F.max("wind_speed").alias("max_wind"),
+                 F.sum("fallen").cast("decimal(18,2)").alias("precipitation"))
+            .drop("number"))
+
+
 def distinct_city_attributes(staged: DataFrame) -> DataFrame:
     return staged.select("city_id", "city_name", "city_population").distinct()
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import logging
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -11,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratus import store
+from stratus.contract import RAW_COLUMNS
 from stratus.functions import computed_once
+from stratus.plans.ingest import RawStore
 from stratus.session import new_work_dir
 from stratus.sources import payloads as pl
 
@@ -60,6 +64,28 @@ def reprocess_documents(payloads: DataFrame, root: str, work: str) -> DataFrame:
     return table
 
 
+def missing_fetches(rebuilt: DataFrame, raw: DataFrame) -> DataFrame:
+    """Rebuilt rows of cities and days of which ``raw`` has no fetch at all.
+
+    Known fetches are reduced to one row a city and day before they meet the rebuilt rows."""
+    day = F.to_date("source_file_ts").alias("day")
+    known = raw.select("city_id", day).distinct()
+    return (rebuilt.where("city_id is not null and source_file_ts is not null").select(*RAW_COLUMNS, day)
+            .join(known, ["city_id", "day"], "left_anti").select(*RAW_COLUMNS))
+
+
+def recover_missing_fetches(rs: RawStore, rebuilt: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+    """Append the rows of missing fetches to the raw table as one load and return them.
+    The load counts once the ledger lists its files, so one that was cut off can be repeated."""
+    load = f"recovered_{uuid.uuid4().hex}"
+    rows = store.write_parquet(missing_fetches(rebuilt, rs.raw()), f"{rs.root}/{load}")
+    files = rows.groupBy("source_file_name", "source_file_ts").agg(F.count("*").alias("rows_parsed")).select(
+        F.col("source_file_name").alias("file_name"), F.lit(None).cast("string").alias("etag"),
+        F.col("source_file_ts").cast("timestamp").alias("modified_at"), F.to_date("source_file_ts").alias("load_date"), "rows_parsed")
+    rs.commit(load, rows, files, loaded_at)
+    return rows
+
+
 # ---- changed types -------------------------------------------------------------------
 
 def field_types(value: object) -> set[tuple[str, str]]:

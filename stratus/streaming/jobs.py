@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stratus import store
 from stratus.contract import DAILY_COLUMNS, FACT_COLUMNS, RAW_COLUMNS, RAW_TYPES
 from stratus.operators import incremental as inc
+from stratus.operators.changes import ChangeFeed
 from stratus.operators.merge import among
 from stratus.operators.rollup import daily_rollup
 from stratus.plans.models import local_slot
@@ -133,6 +134,14 @@ def stream_daily_rollup(spark: SparkSession, data_dir: str, work: str) -> DataFr
     return read_daily(spark, daily)
 
 
+def stream_fact_changes(spark: SparkSession, data_dir: str, work: str, files_per_batch: int | None = None) -> DataFrame:
+    """The feed of changes to the forecast fact.  Split into batches, the files must come in order of ingest."""
+    feed = ChangeFeed(spark, f"{work}/changes")
+    run_until_done(table_stream(spark, data_dir, "forecast_raw", files_per_batch), f"{work}/checkpoint",
+                   lambda batch, batch_id: feed.apply(batch_id, batch))
+    return feed.read()
+
+
 # ---- run volumes -----------------------------------------------------------------
 
 def stream_run_volumes(spark: SparkSession, data_dir: str, work: str) -> DataFrame:

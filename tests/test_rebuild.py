@@ -4,7 +4,8 @@ import datetime as dt
 import json
 
 from stratus.contract import CONTRACT_COLUMNS, LINEAGE_COLUMNS
-from stratus.plans.rebuild import TABLE, field_types, payload_type_drift, reprocess_documents
+from stratus.plans.ingest import RAW_SCHEMA, RawStore
+from stratus.plans.rebuild import TABLE, field_types, payload_type_drift, recover_missing_fetches, reprocess_documents
 from stratus.store import read_current
 
 SCHEMA = "payload_id long, source_file string, loaded_at timestamp_ntz, payload string"
@@ -34,6 +35,19 @@ def test_rebuilt_history_has_the_added_field_and_each_run_time(spark, scratch_di
     assert read_current(spark, scratch_dir, TABLE).count() == 1 and rows.count() == 4
 
 
+def test_whole_missing_fetches_are_recovered_once(spark, scratch_dir):
+    slots = document({"dt": 1}, {"dt": 2})
+    payloads = table(spark, ("a/1_20260901T060000.json", 1, slots), ("a/1_20260902T060000.json", 2, slots), ("a/1_20260902T180000.json", 2, slots),
+                     ("a/latest.json", 3, slots), ("a/1_20260903T060000.json", 3, {}))
+    held = spark.createDataFrame([(1, dt.datetime(2026, 9, 1, 23)), (None, dt.datetime(2026, 9, 2))], "city_id long, source_file_ts timestamp_ntz")
+    rs = RawStore(spark, f"{scratch_dir}/store", spark.createDataFrame([], RAW_SCHEMA).unionByName(held, allowMissingColumns=True))
+    rebuilt = reprocess_documents(payloads, scratch_dir, f"{scratch_dir}/work")
+    rows = recover_missing_fetches(rs, rebuilt, dt.datetime(2026, 9, 4))
+    assert sorted((r.dt, r.ingested_at.hour) for r in rows.collect()) == [(1, 6), (1, 18), (2, 6), (2, 18)]
+    assert rs.raw().count() == 6 and sorted(r.rows_loaded for r in rs.appended_ledger().collect()) == [2, 2]
+    assert recover_missing_fetches(rs, rebuilt, dt.datetime(2026, 9, 5)).count() == 0 and rs.raw().count() == 6
+
+
 def test_fields_that_change_type(spark):
     assert field_types({"a": [{"b": 1}, {"b": "x"}, None], "c": {"d": True, "e": None}}) == {
         ("a", "array"), ("a[]", "object"), ("a[].b", "number"), ("a[].b", "string"), ("c", "object"), ("c.d", "boolean")}
