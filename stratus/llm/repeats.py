@@ -174,7 +174,10 @@ def repeated_windows(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
         return (_pack(part, blocks) for batch in batches for part in _parts(batch))
 
     packed = texts.mapInArrow(work, "block int, " + ", ".join(f"{name} binary" for name in _COLUMNS))
-    return packed.groupBy("block").applyInArrow(_look_up, "doc_id long, start long, count long")
+    # Blocks are dealt to tasks in turn; by hash, some tasks would get several of them and others none.
+    tasks = min(blocks, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = packed.withColumn("task", (F.col("block") % tasks).cast("int")).repartitionById(tasks, "task")
+    return dealt.groupBy("task", "block").applyInArrow(_look_up, "doc_id long, start long, count long")
 
 
 def _cut(text: str | None, starts: list[int], counts: list[int]) -> tuple[int, int, str]:
