@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from stratus.contract import RAW_COLUMNS
 from stratus.plans import ingest as ing
@@ -84,3 +85,15 @@ def test_later_runs_skip_what_a_table_holds_and_report_every_file(spark, scratch
     assert run(1, 2) == [(1, 1, "loaded"), (2, 1, "skipped"), (2, 2, "failed"), (2, 3, "skipped")]
     assert run(3) == [(3, 1, "skipped"), (3, 2, "failed"), (3, 3, "skipped")]
     assert spark.table(table).count() == 2
+
+
+def test_a_backfill_finds_the_files_of_all_dates_at_once(spark, scratch_dir, monkeypatch):
+    searches, current_files = [], ing.ff.current_files
+    monkeypatch.setattr(ing.ff, "current_files", lambda files: searches.append(1) or current_files(files))
+    # The first two are one file, landed on two dates.
+    files = landed(spark, (1, 1, "a", name(1), GOOD), (2, 2, "b", name(1), GOOD), (3, 4, "a", name(4), GOOD)).withColumn(
+        "etag", F.col("file_name"))
+    rs = ing.RawStore(spark, scratch_dir)
+    days = [(r.load_date.day, r.status, r.files_loaded, r.rows_loaded) for r in ing.backfill(rs, files, "2026-10-01", "2026-10-04", AT).collect()]
+    assert days == [(1, "loaded", 1, 2), (2, "nothing_new", 0, 0), (3, "nothing_new", 0, 0), (4, "loaded", 1, 2)]
+    assert len(searches) == 1 and rs.raw().count() == 4
