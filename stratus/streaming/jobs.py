@@ -48,30 +48,30 @@ def run_until_done(stream: DataFrame, checkpoint: str, batch_fn) -> None:
 # ---- ingest of landed files ------------------------------------------------------
 
 def ingest_landed_batch(out: str):
-    """Batch writer for landed-file versions: rows of accepted files are
-    written under their file identity (path, etag, time), rejected files go to
-    quarantine with their first problem; both overwrite by identity."""
+    """Batch writer for landed-file versions (path, etag and time).  A batch writes the rows of accepted files,
+    the rejected files with their first problem and the versions it took, each to a folder of its own number.
+    Versions that earlier batches took are left out, so a replayed batch writes the same again."""
     def write(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.withColumn("file_key", F.sha1(F.concat_ws(
             "|", "path", "etag", F.col("modified_at").cast("string"))))
         once = keyed.groupBy("file_key").agg(F.min("file_id").alias("file_id"))
-        parsed = ff.parse_strict(keyed.join(once.select("file_id"), "file_id", "left_semi"))
-        rows = ff.typed_rows(parsed, keep=("path", "file_key"))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_key").parquet(f"{out}/raw"))
-        rejected = ff.rejected_files(parsed.withColumn("file_key", F.col("file_key"))) \
-            .withColumn("batch_id", F.lit(batch_id))
-        (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(f"{out}/quarantine"))
+        if store.exists(batch.sparkSession, f"{out}/versions"):
+            taken = batch.sparkSession.read.schema("file_key string, batch bigint").parquet(f"{out}/versions")
+            once = once.join(taken.where(F.col("batch") < batch_id), "file_key", "left_anti")
+        once = store.write_parquet(once, f"{out}/versions/batch={batch_id}")
+        parsed = ff.parse_strict(batch.join(once.select("file_id"), "file_id", "left_semi"))
+        store.write_parquet(ff.typed_rows(parsed), f"{out}/raw/batch={batch_id}")
+        store.write_parquet(ff.rejected_files(parsed), f"{out}/quarantine/batch={batch_id}")
     return write
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
     run_until_done(table_stream(spark, data_dir, "landed_files"), f"{work}/checkpoint",
                    ingest_landed_batch(work))
+    schema = ", ".join(f"{c} {t}" for c, t in [*RAW_TYPES, ("path", "string")])
     if not store.exists(spark, f"{work}/raw"):
-        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in [*RAW_TYPES, ("path", "string")]))
-    return spark.read.parquet(f"{work}/raw").select(*RAW_COLUMNS, "path")
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{work}/raw").select(*RAW_COLUMNS, "path")
 
 
 # ---- documents -------------------------------------------------------------------

@@ -1,6 +1,7 @@
 """Loads that are repeated, aborted or cut off, on landed files made up for the test."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from stratus.contract import RAW_COLUMNS
 from stratus.plans import ingest as ing
 from stratus.plans import jobs
+from stratus.streaming.jobs import ingest_landed_batch
 
 SCHEMA = ("file_id long, load_date date, path string, file_name string, etag string, modified_at timestamp, "
           "size_bytes long, content string")
@@ -97,3 +99,15 @@ def test_a_backfill_finds_the_files_of_all_dates_at_once(spark, scratch_dir, mon
     days = [(r.load_date.day, r.status, r.files_loaded, r.rows_loaded) for r in ing.backfill(rs, files, "2026-10-01", "2026-10-04", AT).collect()]
     assert days == [(1, "loaded", 1, 2), (2, "nothing_new", 0, 0), (3, "nothing_new", 0, 0), (4, "loaded", 1, 2)]
     assert len(searches) == 1 and rs.raw().count() == 4
+
+
+def test_streamed_files_share_a_folder_and_count_once(spark, scratch_dir):
+    write = ingest_landed_batch(scratch_dir)
+    first = landed(spark, (1, 1, "a", name(1), GOOD), (2, 1, "a", name(2), GOOD), (3, 1, "a", name(3), BAD))
+    write(first, 0)
+    write(first.unionByName(landed(spark, (4, 2, "a", name(4), GOOD))), 1)  # three of its files were taken before
+    write(first, 0)
+    rows = spark.read.parquet(f"{scratch_dir}/raw")
+    assert sorted(r.path for r in rows.collect()) == [f"a/{name(day)}" for day in (1, 1, 2, 2, 4, 4)]
+    assert spark.read.parquet(f"{scratch_dir}/quarantine").count() == 1
+    assert sorted(f for f in os.listdir(f"{scratch_dir}/raw")) == ["batch=0", "batch=1"]
