@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 RESPONSE_SCHEMA = "city_id bigint, status string, payload string"
+RESPONSES_AT_ONCE = 100
 
 #: Takes a request row, with its columns as attributes, and returns the document.
 Transport = Callable[[Any], str]
@@ -47,11 +48,12 @@ def fetch_documents(requests: DataFrame, transport: Transport, partitions: int |
     the transport needs.
 
     In strict mode the first failure fails the job; otherwise failures are
-    returned with status ``error`` and the error text as payload."""
+    returned with status ``error`` and the error text as payload.  Responses are handed on
+    ``RESPONSES_AT_ONCE`` at a time, so a task never holds those of a whole batch."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for some in (batch[i:i + RESPONSES_AT_ONCE] for batch in batches for i in range(0, len(batch), RESPONSES_AT_ONCE)):
             out = []
-            for request in batch.itertuples(index=False):
+            for request in some.itertuples(index=False):
                 city = int(request.city_id)
                 try:
                     body = transport(request)
