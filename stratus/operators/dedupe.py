@@ -5,16 +5,30 @@ only rows ranked first on the primary order; because that filter is on
 ``rank()`` alone, Spark inserts a partial group limit before the shuffle, so
 superseded revisions are dropped map-side and never cross the network.  The
 second window counts the tied rows and picks one of them by the tie-breakers.
+
+That limit sorts whole rows within each part of the input, and a well-compressed part
+takes up to thirty times its size in memory.  So the keys are dealt to a few slices
+that are read and sorted one by one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+SLICES = 4
+
+
+def _in_slices(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, with each part of ``df`` split by key into ``SLICES`` tasks without a shuffle."""
+    number = F.pmod(F.xxhash64(*keys), F.lit(SLICES))
+    return reduce(DataFrame.union, [df.where(number == i) for i in range(SLICES)])
+
+
 def latest_per_key(
     df: DataFrame,
     keys: Sequence[str],
@@ -32,7 +46,7 @@ def latest_per_key(
     """
     by_key = Window.partitionBy(*keys)
     first = (
-        df.withColumn("_rank", F.rank().over(by_key.orderBy(*order)))
+        _in_slices(df, keys).withColumn("_rank", F.rank().over(by_key.orderBy(*order)))
         .filter(F.col("_rank") == 1)
         .drop("_rank")
     )
